@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.text import clean_text, month_start, strip_ws
-from finlake.operators.keys import broadcast_if_small, conform, latest_per_key, scalar
+from finlake.operators.keys import broadcast_if_small, column_names, conform, latest_per_key, scalar
 from finlake.operators.quality import checks_for, quality_report
 from finlake.plans.control import expand_rules
 from finlake.session import work_path
@@ -22,7 +22,7 @@ from finlake.sources.tables import read_table, write_table
 GL_DDL = ("journal_id string, line_no int, entity_code string, account_code string, cost_center string, "
           "amount decimal(18,2), currency string, posting_date date, description string, "
           "source_file string, landed_at timestamp, batch_id bigint")
-GL_COLUMNS = [p.strip().split(" ")[0] for p in GL_DDL.split(",")]
+GL_COLUMNS = column_names(GL_DDL)
 LINE_KEY = ["journal_id", "line_no"]
 # Order that picks the current version of a journal line: latest landing, then greatest values.
 LINE_VERSION_ORDER = ["landed_at", "amount", "description", "journal_id", "line_no", "entity_code",
