@@ -101,14 +101,14 @@ def validate_control_rows(spark: SparkSession, root: str) -> DataFrame:
 def registration_outcome(requests: DataFrame) -> DataFrame:
     """Replay control rows as registration requests; returns every request with its outcome.
 
-    Requests are ordered by ``updated_at``, ``created_at`` and ``source_id``; among requests tied
+    Requests are ordered by ``updated_at`` and ``created_at`` (unknown times last); among requests tied
     there for one source, the greatest ``(source_path, target_table)`` comes first. The first
     request of a source with all required fields present is accepted; the rest are rejected.
     """
     valid = ~_any_blank(REQUIRED_FIELDS)
     others = [c for c in CONTROL_COLUMNS
               if c not in ("source_id", "updated_at", "created_at", "source_path", "target_table")]
-    order = [F.col("updated_at").asc(), F.col("created_at").asc(),
+    order = [F.col("updated_at").asc_nulls_last(), F.col("created_at").asc_nulls_last(),
              F.col("source_path").desc_nulls_last(), F.col("target_table").desc_nulls_last(),
              *[F.col(c).desc_nulls_last() for c in others]]
     w = Window.partitionBy("source_id", "__valid").orderBy(*order)
