@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Unicode defines it, plus the ASCII file/group/record/unit separators.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Unicode defines it (the White_Space property), plus the ASCII file, group,
+# record and unit separators, which text tools also treat as space.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # Money written as an optional minus, digits, and optionally a point with one or two digits.
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -20,8 +22,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs, newlines, Unicode spaces too)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space (tabs, newlines, Unicode spaces too).
+
+    ``btrim`` with a character set is a linear scan from both ends, cheaper than a regex.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

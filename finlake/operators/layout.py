@@ -30,7 +30,7 @@ def compact(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int
 
 
 def quantile_bounds(df: DataFrame, cols: Sequence[str], buckets: int,
-                    sample_rows: int = 200_000) -> dict[str, list]:
+                    sample_rows: int = 20_000) -> dict[str, list]:
     """Bucket boundaries per column from one bounded random sample (at most ``sample_rows`` rows).
 
     This is the same sampling Spark's range partitioning uses; only the sample reaches the

@@ -17,7 +17,7 @@ from finlake.operators.keys import broadcast_if_small, column_names, conform, la
 from finlake.operators.quality import checks_for, quality_report
 from finlake.plans.control import expand_rules
 from finlake.session import work_path
-from finlake.sources.tables import read_table, write_table
+from finlake.sources.tables import materialize, read_table, write_table
 
 GL_DDL = ("journal_id string, line_no int, entity_code string, account_code string, cost_center string, "
           "amount decimal(18,2), currency string, posting_date date, description string, "
@@ -54,6 +54,14 @@ def split_silver(lines: DataFrame, chart: DataFrame) -> tuple[DataFrame, DataFra
     missing or not in the chart, its amount is missing or outside the allowed range, or its
     posting date is missing. Quarantined lines carry the names of the rules they failed.
     """
+    flagged = flag_silver(lines, chart)
+    ok = flagged.filter(F.size("failed_rules") == 0).select(*GL_COLUMNS)
+    bad = flagged.filter(F.size("failed_rules") > 0).select(*GL_COLUMNS, "failed_rules")
+    return ok, bad
+
+
+def flag_silver(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    """Cleaned current lines with ``failed_rules``: the quarantine rules each line breaks."""
     cleaned = lines
     for c in TRIMMED_CODES:
         cleaned = cleaned.withColumn(c, clean_text(c))
@@ -65,10 +73,7 @@ def split_silver(lines: DataFrame, chart: DataFrame) -> tuple[DataFrame, DataFra
         F.when(F.col("amount").isNull(), F.lit("amount_missing")),
         F.when(~F.col("amount").between(-AMOUNT_LIMIT, AMOUNT_LIMIT), F.lit("amount_out_of_range")),
         F.when(F.col("posting_date").isNull(), F.lit("posting_date_missing"))), lambda x: x.isNotNull())
-    flagged = joined.withColumn("failed_rules", failed).drop("__chart_code")
-    ok = flagged.filter(F.size("failed_rules") == 0).select(*GL_COLUMNS)
-    bad = flagged.filter(F.size("failed_rules") > 0).select(*GL_COLUMNS, "failed_rules")
-    return ok, bad
+    return joined.withColumn("failed_rules", failed).drop("__chart_code").select(*GL_COLUMNS, "failed_rules")
 
 
 def silver_lines_of(gl: DataFrame, chart: DataFrame) -> DataFrame:
@@ -83,21 +88,30 @@ def silver_lines(spark: SparkSession, root: str) -> DataFrame:
 def silver_gl(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Build the cleaned ledger table.
 
-    Writes the accepted lines clustered by (journal_id, line_no), the quarantined lines with
-    their failed rules, and the ledger source's quality report run over the accepted lines.
+    One pass writes every current line to ``lines`` with its status: ``status=accepted`` is the
+    cleaned table and ``status=quarantined`` keeps the rejected lines with the rules they failed.
+    Files are sorted by (journal_id, line_no) within the dedupe's key partitioning. The ledger
+    source's quality rules then run over the accepted lines and the report is written too.
     Returns the accepted lines as written.
     """
     out_path = out_path or work_path(spark, "silver", "gl")
     chart = read_table(spark, root, "chart_of_accounts")
-    ok, bad = split_silver(current_lines(read_table(spark, root, "gl_entries")), chart)
-    bad.write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    table = write_table(conform(ok, GL_DDL), f"{out_path}/lines", keys=LINE_KEY)
+    flagged = flag_silver(current_lines(read_table(spark, root, "gl_entries")), chart)
+    (flagged.withColumn("status", F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined"))
+     .sortWithinPartitions(*LINE_KEY)
+     .write.mode("overwrite").partitionBy("status").parquet(f"{out_path}/lines"))
+    table = spark.read.schema(GL_DDL).parquet(f"{out_path}/lines/status=accepted")
     rules = expand_rules(read_table(spark, root, "file_sources"))
     report = quality_report(table, checks_for(rules, "gl_entries"), lambda t: read_table(spark, root, t))
     report.write.mode("overwrite").parquet(f"{out_path}/quality")
     return table
 
 
+def materialized_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned ledger written once to the work folder, for reports that read it several times."""
+    return materialize(conform(silver_lines(spark, root), GL_DDL), work_path(spark, "silver", "gl_lines"))
+
+
 def monthly_figures(lines: DataFrame) -> DataFrame:
     """Lines, debits, credits and net per (entity, account, posting month)."""
     amt = F.col("amount")
@@ -123,9 +137,8 @@ def trial_balance(spark: SparkSession, root: str) -> DataFrame:
     Each (entity, account) pair gets every month from its first month through the last month in
     the ledger. Running balances are windows over a pair's monthly rows, which are few.
     """
-    lines = silver_lines(spark, root)
-    monthly = monthly_figures(lines)
-    last_month = scalar(lines.agg(F.max(month_start("posting_date"))))
+    monthly = materialize(monthly_figures(silver_lines(spark, root)), work_path(spark, "gold", "gl_monthly"))
+    last_month = scalar(monthly.agg(F.max("month")))
     pairs = monthly.groupBy("entity_code", "account_code").agg(F.min("month").alias("first_month"))
     grid = pairs.select("entity_code", "account_code", F.explode(
         F.sequence("first_month", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"))
@@ -217,7 +230,7 @@ def benford_gl(spark: SparkSession, root: str) -> DataFrame:
 def amount_outliers_by_account(spark: SparkSession, root: str, min_lines: int = 30,
                                threshold: float = 4.0) -> DataFrame:
     """Lines whose amount is more than ``threshold`` sample standard deviations from the account mean."""
-    lines = silver_lines(spark, root)
+    lines = materialized_silver(spark, root)
     amt = F.col("amount").cast("double")
     stats = (lines.groupBy("account_code")
              .agg(F.count(F.lit(1)).alias("__n"), F.avg(amt).alias("__mean"), F.stddev_samp(amt).alias("__sd"))
@@ -381,3 +394,59 @@ def bernoulli_sample(df: DataFrame, keys: list[str], fraction: float, seed: int)
 def audit_sample_gl(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """One percent audit sample of cleaned ledger lines; every entity is sampled at the same rate."""
     return conform(bernoulli_sample(silver_lines(spark, root), LINE_KEY, fraction, seed), GL_DDL)
+
+
+# Words in line descriptions that usually mark hand-made entries (lower case, matched as substrings).
+MANUAL_ENTRY_WORDS = ["manual", "adjust", "revers", "correct", "reclass", "write off", "write-off",
+                      "override", "plug", "suspense"]
+
+
+def journal_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score each journal of the cleaned ledger by how unusual it is, to direct audit attention.
+
+    Signals, each from one aggregation (no pairs of lines or accounts are ever formed):
+      * amounts: the largest |z| of its lines against their account's mean and deviation;
+      * accounts used together: how many journals share its exact set of accounts, and how many
+        journals use its least-used account;
+      * timing: lines posted on a weekend or landed after the period closed;
+      * text: descriptions with words of manual entries; round amounts;
+      * balance: the journal does not net to zero.
+    Higher scores are more unusual.
+    """
+    lines = materialized_silver(spark, root)
+    amt = F.col("amount").cast("double")
+    stats = (lines.groupBy("account_code")
+             .agg(F.avg(amt).alias("__mean"), F.stddev_samp(amt).alias("__sd")))
+    acct_use = (lines.select("journal_id", "account_code").distinct()
+                .groupBy("account_code").agg(F.count(F.lit(1)).alias("__acct_journals")))
+    close_start = F.date_add(F.add_months(month_start("posting_date"), 1), 5).cast("timestamp")
+    words = "|".join(MANUAL_ENTRY_WORDS)
+    scored_lines = (lines.join(broadcast_if_small(stats), "account_code")
+                    .join(broadcast_if_small(acct_use), "account_code")
+                    .withColumn("__z", F.when(F.col("__sd") > 0, F.abs((amt - F.col("__mean")) / F.col("__sd")))
+                                .otherwise(F.lit(0.0))))
+    per_journal = scored_lines.groupBy("journal_id").agg(
+        F.max("entity_code").alias("entity_code"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.abs("amount")).alias("amount_abs_total"),
+        F.sum("amount").alias("net_amount"),
+        F.max("__z").alias("max_abs_z"),
+        F.min("__acct_journals").alias("min_account_journals"),
+        F.xxhash64(F.array_sort(F.collect_set("account_code"))).alias("__combo"),
+        F.max(F.dayofweek("posting_date").isin(1, 7).cast("int")).alias("weekend"),
+        F.max((F.col("landed_at") >= close_start).cast("int")).alias("late"),
+        F.sum(F.lower(F.coalesce("description", F.lit(""))).rlike(words).cast("int")).alias("keyword_lines"),
+        F.avg(((F.abs("amount") >= 1000) & (F.col("amount") % 1000 == 0)).cast("double")).alias("round_share"))
+    combos = per_journal.groupBy("__combo").agg(F.count(F.lit(1)).alias("combo_journals"))
+    out = per_journal.join(combos, "__combo").drop("__combo")
+    score = (2.0 * F.least(F.col("max_abs_z") / 4.0, F.lit(3.0))
+             + 1.5 / F.log2(1.0 + F.col("combo_journals"))
+             + 1.0 / F.log2(1.0 + F.col("min_account_journals"))
+             + 0.5 * F.col("weekend") + 0.5 * F.col("late")
+             + F.least(F.col("keyword_lines"), F.lit(1)) + F.col("round_share")
+             + 2.0 * (F.col("net_amount") != 0).cast("int"))
+    out = out.withColumn("unbalanced", F.col("net_amount") != 0).withColumn("score", score)
+    return conform(out, f"journal_id string, entity_code string, lines bigint, amount_abs_total {MONEY}, "
+                        f"max_abs_z double, combo_journals bigint, min_account_journals bigint, "
+                        f"weekend boolean, late boolean, keyword_lines bigint, round_share double, "
+                        f"unbalanced boolean, score double")

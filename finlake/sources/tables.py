@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,16 +19,24 @@ def write_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
                 partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back, columns in input order.
 
-    With ``keys`` the rows are clustered by key (range partitioning, sorted within files), so
-    later key lookups and joins skip files on Parquet min/max statistics. Reading back cuts the
-    lineage: later steps start from the written files, not from a recomputation.
+    With ``keys`` each file is sorted by the keys. The producers here (windows and aggregations
+    on those keys) already hash-partition by them, so the sort needs no extra shuffle and a key
+    sits in exactly one file, with min/max statistics that let key lookups skip the others.
+    Reading back cuts the lineage: later steps start from the written files.
     """
     spark = df.sparkSession
     out = df
     if keys:
-        out = out.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+        out = out.sortWithinPartitions(*keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and return it read back, so several branches of a plan share one
+    computation instead of each recomputing it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
