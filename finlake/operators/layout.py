@@ -48,11 +48,20 @@ def quantile_bounds(df: DataFrame, cols: Sequence[str], buckets: int,
 
 
 def _rank(col: str, bounds: list) -> Column:
-    """Number of boundaries below the value: an order-preserving bucket in [0, len(bounds)]."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(col)))
+    """Number of boundaries below the value: an order-preserving bucket in [0, len(bounds)].
+
+    Built as a balanced tree of comparisons, so each value costs log2(len(bounds)) comparisons
+    in generated code.
+    """
+    c = F.col(col)
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(F.lit(bounds[mid - 1]) < c, build(mid, hi)).otherwise(build(lo, mid - 1))
+
+    return build(0, len(bounds)) if bounds else F.lit(0)
 
 
 def z_value(ranks: Sequence[Column], bits: int) -> Column:

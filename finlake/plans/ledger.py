@@ -328,7 +328,7 @@ def _profile_text(c: str, dtype: str) -> F.Column:
     return col.cast("string")
 
 
-def profile_table(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def profile_table(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per column: rows, NULLs, approximate distinct values, smallest and largest value as text.
 
     All figures of all columns come from one aggregate over one scan.

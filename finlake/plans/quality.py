@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.keys import conform
-from finlake.operators.quality import REPORT_DDL, checks_for, quality_report
+from finlake.operators.quality import REPORT_DDL, Check, checks_for, quality_report
 from finlake.plans.control import expand_rules
 from finlake.session import work_path
 from finlake.sources.tables import read_table
@@ -18,10 +18,12 @@ from finlake.sources.tables import read_table
 LANDED_SOURCES = ["gl_entries", "ap_invoices", "vendor_master", "ar_invoices", "cash_receipts", "bank_lines"]
 
 
-def source_report(spark: SparkSession, root: str, source_id: str, group_by: tuple[str, ...] = ()) -> DataFrame:
+def source_report(spark: SparkSession, root: str, source_id: str, group_by: tuple[str, ...] = (),
+                  checks: list[Check] | None = None) -> DataFrame:
     """Run ``source_id``'s control-table rules over its table (optionally per group)."""
-    rules = expand_rules(read_table(spark, root, "file_sources"))
-    return quality_report(read_table(spark, root, source_id), checks_for(rules, source_id),
+    if checks is None:
+        checks = checks_for(expand_rules(read_table(spark, root, "file_sources")), source_id)
+    return quality_report(read_table(spark, root, source_id), checks,
                           lambda t: read_table(spark, root, t), group_by=group_by)
 
 
@@ -36,7 +38,10 @@ def dq_report_by_batch(spark: SparkSession, root: str, out_path: str | None = No
     One grouped aggregate per source; the results are appended to a quality-results table
     partitioned by source and returned as written.
     """
-    parts = [source_report(spark, root, s, group_by=("batch_id",)).withColumn("source_id", F.lit(s))
+    rules = expand_rules(read_table(spark, root, "file_sources")) \
+        .filter(F.col("source_id").isin(LANDED_SOURCES)).orderBy("source_id", "check_seq").collect()
+    by_source = {s: [Check.from_row(r) for r in rules if r.source_id == s] for s in LANDED_SOURCES}
+    parts = [source_report(spark, root, s, group_by=("batch_id",), checks=by_source[s]).withColumn("source_id", F.lit(s))
              for s in LANDED_SOURCES]
     report = parts[0]
     for p in parts[1:]:
