@@ -50,3 +50,31 @@ def dq_report_by_batch(spark: SparkSession, root: str, out_path: str | None = No
     out_path = out_path or work_path(spark, "quality", "batch_results")
     conform(report, ddl).write.mode("append").partitionBy("source_id").parquet(out_path)
     return conform(spark.read.schema(ddl).parquet(out_path), ddl)
+
+
+# Landed tables checked for exact repeats, and columns left out of the comparison (a line
+# number differs between two copies of one bank line by construction).
+REPEAT_CHECKED = {"gl_entries": [], "ap_invoices": [], "vendor_master": [], "ar_invoices": [],
+                  "cash_receipts": [], "bank_lines": ["line_no"]}
+
+
+def landing_repeats(df: DataFrame, table_name: str, ignore: list[str] = ()) -> DataFrame:
+    """Per landing (source_file, landed_at): rows and rows beyond the first copy of each distinct row.
+
+    Rows are grouped on all compared columns (NULL equals NULL), combined map-side, then the
+    per-row counts are summed per landing.
+    """
+    cols = [c for c in df.columns if c not in ignore]
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    per_landing = copies.groupBy("source_file", "landed_at").agg(
+        F.sum("__copies").alias("rows"), (F.sum("__copies") - F.count(F.lit(1))).alias("extra_rows"))
+    return per_landing.filter(F.col("extra_rows") > 0).withColumn("table_name", F.lit(table_name))
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats within one landing of a file, for every landed table."""
+    parts = [landing_repeats(read_table(spark, root, t), t, ignore) for t, ignore in REPEAT_CHECKED.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return conform(out, "table_name string, source_file string, landed_at timestamp, rows bigint, extra_rows bigint")
