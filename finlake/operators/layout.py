@@ -4,12 +4,13 @@ Both rewrite a table to a new location without changing any row. Compaction size
 number of files per partition from a per-partition row count (one small aggregate) and spreads
 a partition's rows over that many writer tasks by hash, so no single task writes a huge
 partition. Z-order maps each clustering column to quantile ranks from a bounded sample,
-interleaves their bits and range-partitions on the result, so per-file min/max statistics of
-every clustering column stay narrow.
+interleaves their bits and writes one folder per cell of the interleaved space, so per-file
+min/max statistics of every clustering column stay narrow.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -75,11 +76,19 @@ def z_value(ranks: Sequence[Column], bits: int) -> Column:
 
 
 def zorder(df: DataFrame, path: str, cols: Sequence[str], files: int = 64, bits: int = 8) -> None:
-    """Write ``df`` to ``path`` clustered on ``cols`` by Z-order, as ``files`` range partitions,
-    each file sorted on the interleaved order."""
-    buckets = 1 << bits
-    bounds = quantile_bounds(df, cols, buckets)
+    """Write ``df`` to ``path`` clustered on ``cols`` by Z-order.
+
+    Each column becomes an ``bits``-bit quantile rank; the ranks' bits are interleaved into a
+    Z-value. The top bits of the Z-value name a cell (a box of the column space, at least
+    ``files`` cells); rows are written partitioned by cell (folder ``zcell=<n>``), range
+    partitioned and sorted on the Z-value inside, so no file spans two cells and each file's
+    min/max statistics stay inside its cell's box on every clustering column.
+    """
+    n = len(cols)
+    cell_bits = max(1, math.ceil(math.log2(max(files, 2)) / n))
+    bounds = quantile_bounds(df, cols, 1 << bits)
     ranks = [_rank(c, bounds[c]) for c in cols]
-    with_z = df.withColumn("__z", z_value(ranks, bits))
+    with_z = (df.withColumn("__z", z_value(ranks, bits))
+              .withColumn("zcell", F.shiftright(F.col("__z"), n * (bits - cell_bits))))
     (with_z.repartitionByRange(files, "__z").sortWithinPartitions("__z", *cols).drop("__z")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("overwrite").partitionBy("zcell").parquet(path))

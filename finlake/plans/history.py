@@ -84,4 +84,4 @@ def zorder_gl(spark: SparkSession, root: str, out_path: str | None = None, files
     out_path = out_path or work_path(spark, "history", "gl_zorder")
     zorder(read_table(spark, root, "gl_entries").select(*GL_COLUMNS), out_path,
            ["account_code", "posting_date"], files=files)
-    return spark.read.schema(GL_DDL).parquet(out_path)
+    return spark.read.parquet(out_path).select(*GL_COLUMNS)

@@ -39,6 +39,11 @@ class SchemaStore:
         out.write.mode("overwrite").parquet(f"{self.path}/source_id={source_id}")
         return self.spark.read.parquet(f"{self.path}/source_id={source_id}")
 
+    def has(self, source_id: str) -> bool:
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/source_id={source_id}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def ddl(self, source_id: str) -> str:
         """The stored schema as a DDL string, columns in position order."""
         rows = self.spark.read.parquet(f"{self.path}/source_id={source_id}").orderBy("position").collect()

@@ -139,3 +139,18 @@ def test_no_rules_pass_with_no_checks(spark):
     for sid in ("n", "e", "o", "u"):
         report = quality_report(df, checks_for(rules, sid), lambda t: None).collect()
         assert [(r.check_name, r.passed, r.observed) for r in report] == [("overall", True, 0)]
+
+
+def test_control_records_mark_after_each_load(spark, scratch):
+    land = f"{scratch}/landing"
+    schema = "k int, d date"
+    write_landing(spark, [(1, dt.date(2024, 1, 5))], schema, land, 1)
+    write_landing(spark, [(2, dt.date(2024, 1, 3))], schema, land, 2)
+    write_landing(spark, [(3, dt.date(2024, 1, 9))], schema, land, 3)
+    loader = _loader(spark, scratch, [control_row("s", land)], {"s": LoadOptions(schema=schema)})
+    loader.run("s")
+    history = loader.control.read().filter("source_id = 's' AND last_loaded_at IS NOT NULL") \
+        .orderBy("updated_at").collect()
+    assert [r.last_loaded_at.date() for r in history] == [dt.date(2024, 1, 5), dt.date(2024, 1, 5),
+                                                          dt.date(2024, 1, 9)]
+    assert loader.control.current().filter("source_id = 's'").first().last_loaded_at.date() == dt.date(2024, 1, 9)
