@@ -33,9 +33,12 @@ class DailyTotals:
 
     Event time is ``posting_date``. The watermark for a micro-batch is the largest posting date
     of all earlier micro-batches minus ``allowed_lateness``; a row whose day ended by then is
-    dropped. Each micro-batch writes its partial sums to a durable delta table (one folder per
-    epoch, so a replayed epoch replaces itself); the running mark (largest posting date so far)
-    is kept in a one-line file per epoch, so the next micro-batch reads it without a Spark job. Days whose window the new watermark has passed are emitted once, as final.
+    dropped. State is kept per epoch in the state folder: ``days/epoch=<e>/final=false`` holds
+    the totals of the days not yet final after epoch e, ``days/epoch=<e>/final=true`` the days
+    that became final at e (each emitted once), and ``marks/<e>`` the running largest posting
+    date. Epoch e reads only the open days of the epoch before it, so the work per micro-batch is
+    bounded by the open window; each epoch is one write, and rewriting an epoch's folder makes a
+    replayed micro-batch idempotent.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, allowed_lateness: dt.timedelta = dt.timedelta(days=7)):
@@ -43,21 +46,29 @@ class DailyTotals:
         self.state_dir = state_dir.rstrip("/")
         self.lateness = dt.timedelta(days=allowed_lateness.days)
 
-    def _fs(self):
+    def _fs(self, sub: str):
         jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/marks")
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{sub}")
         return jvm, path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _mark_before(self, epoch_id: int) -> dt.date | None:
-        """Largest posting date over epochs before ``epoch_id`` (from the newest mark file)."""
-        jvm, path, fs = self._fs()
+    def _latest_before(self, sub: str, epoch_id: int, prefix: str = "") -> int | None:
+        _, path, fs = self._fs(sub)
         if not fs.exists(path):
             return None
-        epochs = [int(st.getPath().getName()) for st in fs.listStatus(path)
-                  if st.getPath().getName().isdigit() and int(st.getPath().getName()) < epoch_id]
-        if not epochs:
+        epochs = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith(prefix) and name[len(prefix):].isdigit() and int(name[len(prefix):]) < epoch_id:
+                epochs.append(int(name[len(prefix):]))
+        return max(epochs) if epochs else None
+
+    def _mark_before(self, epoch_id: int) -> dt.date | None:
+        """Largest posting date over epochs before ``epoch_id`` (from the newest mark file)."""
+        last = self._latest_before("marks", epoch_id)
+        if last is None:
             return None
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(path, str(max(epochs))))
+        jvm, path, fs = self._fs("marks")
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(path, str(last)))
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
         finally:
@@ -65,38 +76,47 @@ class DailyTotals:
         return dt.date.fromisoformat(text) if text else None
 
     def _save_mark(self, epoch_id: int, mark: dt.date | None) -> None:
-        jvm, path, fs = self._fs()
+        jvm, path, fs = self._fs("marks")
         out = fs.create(jvm.org.apache.hadoop.fs.Path(path, str(epoch_id)), True)
         try:
             out.write(bytearray((mark.isoformat() if mark else "").encode()))
         finally:
             out.close()
 
+    def _open_before(self, epoch_id: int) -> DataFrame:
+        last = self._latest_before("days", epoch_id, prefix="epoch=")
+        _, _, fs = self._fs("days")
+        jvm = self.spark._jvm
+        if last is None or not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/days/epoch={last}/final=false")):
+            return self.spark.createDataFrame([], TOTALS_DDL)
+        return self.spark.read.schema(TOTALS_DDL).parquet(f"{self.state_dir}/days/epoch={last}/final=false")
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         before = self._mark_before(epoch_id)
         wm = None if before is None else before - self.lateness
         batch.persist()
         rows = batch.filter(F.col("posting_date").isNotNull())
         top = rows.agg(F.max("posting_date")).first()[0]
+        mark = max(d for d in (before, top) if d is not None) if (before or top) else None
+        new_wm = None if mark is None else mark - self.lateness
         kept = rows if wm is None else rows.filter(F.date_add("posting_date", 1) > F.lit(wm))
         partial = kept.groupBy("entity_code", "posting_date").agg(
             F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"))
-        write_epoch(partial, f"{self.state_dir}/deltas", epoch_id)
+        merged = (self._open_before(epoch_id).unionByName(partial)
+                  .groupBy("entity_code", "posting_date")
+                  .agg(F.sum("lines").alias("lines"), F.sum("amount_total").cast("decimal(28,2)").alias("amount_total")))
+        is_final = F.lit(False) if new_wm is None else F.date_add("posting_date", 1) <= F.lit(new_wm)
+        (merged.withColumn("final", is_final).write.mode("overwrite").partitionBy("final")
+         .parquet(f"{self.state_dir}/days/epoch={epoch_id}"))
         batch.unpersist()
-        mark = max(d for d in (before, top) if d is not None) if (before or top) else None
         self._save_mark(epoch_id, mark)
-        if mark is not None and mark != before:
-            new_wm = mark - self.lateness
-            closing = F.date_add("posting_date", 1) <= F.lit(new_wm)
-            if wm is not None:
-                closing = closing & (F.date_add("posting_date", 1) > F.lit(wm))
-            write_epoch(self.totals().filter(closing), f"{self.state_dir}/final", epoch_id)
 
     def totals(self) -> DataFrame:
-        """Current totals of every (entity, day) with at least one kept row."""
-        deltas = read_epochs(self.spark, f"{self.state_dir}/deltas", TOTALS_DDL)
-        return deltas.groupBy("entity_code", "posting_date").agg(
-            F.sum("lines").alias("lines"), F.sum("amount_total").cast("decimal(28,2)").alias("amount_total"))
+        """Totals of every (entity, day) with at least one kept row: the days emitted as final
+        plus the days still open after the last micro-batch."""
+        days = read_epochs(self.spark, f"{self.state_dir}/days", TOTALS_DDL + ", final boolean")
+        final = days.filter(F.col("final")).drop("final", "epoch")
+        return final.unionByName(self._open_before(1 << 62))
 
     def run(self, landing_dir: str, schema: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
         stream = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
