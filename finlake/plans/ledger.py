@@ -450,3 +450,35 @@ def journal_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
                         f"max_abs_z double, combo_journals bigint, min_account_journals bigint, "
                         f"weekend boolean, late boolean, keyword_lines bigint, round_share double, "
                         f"unbalanced boolean, score double")
+
+
+def gl_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Why current ledger lines are held back from the cleaned ledger, per entity and rule.
+
+    Counts the current lines each quarantine rule rejects (a line breaking two rules counts for
+    both), with their amount and posting-date span, so data stewards see which feeds to fix.
+    """
+    _, bad = split_silver(current_lines(read_table(spark, root, "gl_entries")),
+                          read_table(spark, root, "chart_of_accounts"))
+    per_rule = bad.select("entity_code", "amount", "posting_date", F.explode("failed_rules").alias("rule"))
+    out = per_rule.groupBy("entity_code", "rule").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"),
+        F.min("posting_date").alias("first_posting"),
+        F.max("posting_date").alias("last_posting"))
+    return conform(out, f"entity_code string, rule string, lines bigint, amount_total {MONEY}, "
+                        f"first_posting date, last_posting date")
+
+
+def trial_balance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Does each entity's cleaned ledger balance per posting month (debits equal credits)?"""
+    amt = F.col("amount")
+    out = (silver_lines(spark, root)
+           .groupBy("entity_code", month_start("posting_date").alias("month"))
+           .agg(F.count(F.lit(1)).alias("lines"),
+                F.coalesce(F.sum(F.when(amt > 0, amt)), F.lit(0)).alias("debit"),
+                F.coalesce(F.sum(F.when(amt < 0, -amt)), F.lit(0)).alias("credit"))
+           .withColumn("difference", F.col("debit") - F.col("credit"))
+           .withColumn("balanced", F.col("difference") == 0))
+    return conform(out, f"entity_code string, month date, lines bigint, debit {MONEY}, credit {MONEY}, "
+                        f"difference {MONEY}, balanced boolean")
