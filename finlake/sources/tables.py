@@ -11,10 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the tables root."""
+    """Read table ``name`` from the tables root.
+
+    Times in these tables are UTC instants and the jobs derive calendar dates and months from
+    them, so the session time zone is pinned to UTC before any plan is built.
+    """
+    pin_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Evaluate date and time expressions in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def write_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
                 partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back, columns in input order.
