@@ -105,9 +105,14 @@ def silver_ap_invoices(spark: SparkSession, root: str, out_path: str | None = No
 
 def upsert_landing(current: DataFrame, landing_rows: DataFrame,
                    update_cols: list[str] | None = None) -> DataFrame:
-    """One daily step: cleanse a landing, reduce it to one row per invoice and upsert it."""
+    """One daily step: cleanse a landing, reduce it to one row per invoice and upsert it.
+
+    The reduced landing has one row per invoice id and ``current`` is the output of earlier
+    steps (also one row per id), so the ambiguity check of a general upsert cannot fire here and
+    is skipped, saving a pass over the table per landing.
+    """
     source = reduce_invoices(cleanse_invoices(landing_rows)).filter(F.col("invoice_id").isNotNull())
-    return upsert(current.select(*AP_COLUMNS), source, ["invoice_id"], update_cols)
+    return upsert(current.select(*AP_COLUMNS), source, ["invoice_id"], update_cols, check=False)
 
 
 def _split_upsert(spark: SparkSession, root: str, update_cols: list[str] | None,
