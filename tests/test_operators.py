@@ -61,17 +61,19 @@ TARGET = [(1, "a", 10), (2, "b", 20), (None, "n", 0)]
 SOURCE = [(2, None, 21), (3, "c", 30), (None, "m", 1)]
 
 
-def test_upsert_all_columns(spark):
+@pytest.mark.parametrize("small_source_rows", [0, 100])
+def test_upsert_all_columns(spark, small_source_rows):
     t = spark.createDataFrame(TARGET, UPSERT_SCHEMA)
     s = spark.createDataFrame(SOURCE, UPSERT_SCHEMA)
-    got = sorted(rows(upsert(t, s, ["id"])), key=str)
+    got = sorted(rows(upsert(t, s, ["id"], small_source_rows=small_source_rows)), key=str)
     assert got == sorted([(1, "a", 10), (2, None, 21), (3, "c", 30), (None, "n", 0), (None, "m", 1)], key=str)
 
 
-def test_upsert_listed_columns(spark):
+@pytest.mark.parametrize("small_source_rows", [0, 100])
+def test_upsert_listed_columns(spark, small_source_rows):
     t = spark.createDataFrame(TARGET, UPSERT_SCHEMA)
     s = spark.createDataFrame(SOURCE, UPSERT_SCHEMA)
-    got = sorted(rows(upsert(t, s, ["id"], ["amount"])), key=str)
+    got = sorted(rows(upsert(t, s, ["id"], ["amount"], small_source_rows=small_source_rows)), key=str)
     assert got == sorted([(1, "a", 10), (2, "b", 21), (3, "c", 30), (None, "n", 0), (None, "m", 1)], key=str)
 
 
