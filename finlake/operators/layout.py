@@ -31,13 +31,13 @@ def compact(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int
 
 
 def quantile_bounds(df: DataFrame, cols: Sequence[str], buckets: int,
-                    sample_rows: int = 20_000) -> dict[str, list]:
+                    sample_rows: int = 20_000, total: int | None = None) -> dict[str, list]:
     """Bucket boundaries per column from one bounded random sample (at most ``sample_rows`` rows).
 
     This is the same sampling Spark's range partitioning uses; only the sample reaches the
     driver, never the table.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     fraction = min(1.0, 2.0 * sample_rows / max(total, 1))
     sample = df.select(*cols).sample(fraction=fraction, seed=17).limit(sample_rows).collect()
     bounds = {}
@@ -75,20 +75,24 @@ def z_value(ranks: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def zorder(df: DataFrame, path: str, cols: Sequence[str], files: int = 64, bits: int = 8) -> None:
+def zorder(df: DataFrame, path: str, cols: Sequence[str], files: int = 64, bits: int = 8,
+           rows_per_file: int = 5_000_000) -> None:
     """Write ``df`` to ``path`` clustered on ``cols`` by Z-order.
 
-    Each column becomes an ``bits``-bit quantile rank; the ranks' bits are interleaved into a
+    Each column becomes a ``bits``-bit quantile rank; the ranks' bits are interleaved into a
     Z-value. The top bits of the Z-value name a cell (a box of the column space, at least
     ``files`` cells); rows are written partitioned by cell (folder ``zcell=<n>``), range
     partitioned and sorted on the Z-value inside, so no file spans two cells and each file's
-    min/max statistics stay inside its cell's box on every clustering column.
+    min/max statistics stay inside its cell's box on every clustering column. The number of
+    writer tasks grows with the row count (about ``rows_per_file`` rows each).
     """
     n = len(cols)
     cell_bits = max(1, math.ceil(math.log2(max(files, 2)) / n))
-    bounds = quantile_bounds(df, cols, 1 << bits)
+    total = df.count()
+    tasks = max(files, math.ceil(total / rows_per_file))
+    bounds = quantile_bounds(df, cols, 1 << bits, total=total)
     ranks = [_rank(c, bounds[c]) for c in cols]
     with_z = (df.withColumn("__z", z_value(ranks, bits))
               .withColumn("zcell", F.shiftright(F.col("__z"), n * (bits - cell_bits))))
-    (with_z.repartitionByRange(files, "__z").sortWithinPartitions("__z", *cols).drop("__z")
+    (with_z.repartitionByRange(tasks, "__z").sortWithinPartitions("__z", *cols).drop("__z")
      .write.mode("overwrite").partitionBy("zcell").parquet(path))
