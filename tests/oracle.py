@@ -14,7 +14,7 @@ import duckdb
 TABLES = ["file_sources", "run_events", "gl_entries", "chart_of_accounts", "vendor_master", "ap_invoices",
           "ar_invoices", "cash_receipts", "bank_lines"]
 PLAN_MODULES = ["control", "audit", "ledger", "payables", "receivables", "bank", "vendors", "vendor_risk",
-                "quality", "history"]
+                "quality", "history", "bank_ingest"]
 
 
 def data_dir(name: str) -> str:
