@@ -190,3 +190,36 @@ def test_vendor_clusters_match_union_find(spark, folder):
     expected = {(v, min(g), len(g)) for g in groups.values() if len(g) >= 2 for v in g}
     got = {tuple(r) for r in vendors.vendor_duplicate_clusters(spark, oracle.data_dir(folder)).collect()}
     assert got == expected
+
+
+def test_dq_by_batch_matches_per_batch_counts(spark):
+    from finlake.plans import quality
+
+    got = {(r.source_id, r.batch_id, r.check_name): (r.passed, r.observed)
+           for r in quality.dq_report_by_batch(spark, oracle.data_dir(ROOT)).collect()}
+    gl = table("gl_entries")
+    chart = set(table("chart_of_accounts")["account_code"])
+    for batch, rows in gl.groupby("batch_id"):
+        null_j = int(rows["journal_id"].isna().sum())
+        outside = int(((rows["amount"].astype(float) < -9999999) | (rows["amount"].astype(float) > 9999999)).sum())
+        orphans = int(sum(1 for a in rows["account_code"] if isinstance(a, str) and a not in chart))
+        assert got[("gl_entries", batch, "null_check:journal_id")] == (null_j == 0, null_j)
+        assert got[("gl_entries", batch, "min_row_count")] == (len(rows) >= 500, len(rows))
+        assert got[("gl_entries", batch, "range_check:amount")] == (outside == 0, outside)
+        assert got[("gl_entries", batch, "referential_check:account_code")] == (orphans == 0, orphans)
+        failed = sum(1 for k, v in got.items() if k[0] == "gl_entries" and k[1] == batch
+                     and k[2] != "overall" and not v[0])
+        assert got[("gl_entries", batch, "overall")] == (failed == 0, failed)
+
+
+def test_anomaly_scores_cover_every_journal_once(spark):
+    root = oracle.data_dir(ROOT)
+    scores = ledger.journal_anomaly_scores(spark, root).collect()
+    silver = ledger.silver_lines(spark, root).select("journal_id", "amount").collect()
+    net = defaultdict(float)
+    for r in silver:
+        net[r.journal_id] += float(r.amount)
+    assert sorted(r.journal_id for r in scores) == sorted(net)
+    for r in scores:
+        assert r.score >= 0
+        assert r.unbalanced == (abs(net[r.journal_id]) > 0.005)
