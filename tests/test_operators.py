@@ -240,3 +240,47 @@ def test_strip_ws_keeps_inner_text(spark):
     df = spark.createDataFrame([("\n  line one\r\n",)], "s string")
     assert df.select(strip_ws("s")).first()[0] == "line one"
     assert df.select(F.length(strip_ws("s"))).first()[0] == 8
+
+
+def test_dq_report_scans_the_ledger_once(spark):
+    import oracle
+    from finlake.plans import quality
+
+    plan = quality.dq_report_gl(spark, oracle.data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("gl_entries.parquet") == 1
+
+
+def test_upsert_matches_dict_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.integers(0, 6))
+    row = st.tuples(keys, st.sampled_from(["a", "b", None]), st.integers(0, 9))
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(row, max_size=6), st.lists(row, max_size=6), st.booleans())
+    def check(target_rows, source_rows, status_only):
+        # Plain equality on keys: unique non-NULL keys on each side, NULL keys may repeat.
+        def unique(rs):
+            seen, out = set(), []
+            for r in rs:
+                if r[0] is None or r[0] not in seen:
+                    out.append(r)
+                    seen.add(r[0])
+            return out
+        target_rows, source_rows = unique(target_rows), unique(source_rows)
+        t = spark.createDataFrame(target_rows, UPSERT_SCHEMA)
+        s = spark.createDataFrame(source_rows, UPSERT_SCHEMA)
+        got = sorted(rows(upsert(t, s, ["id"], ["amount"] if status_only else None)), key=str)
+        by_key = {r[0]: r for r in source_rows if r[0] is not None}
+        expected = []
+        for r in target_rows:
+            if r[0] is not None and r[0] in by_key:
+                src = by_key.pop(r[0])
+                expected.append((r[0], r[1], src[2]) if status_only else src)
+            else:
+                expected.append(r)
+        expected += list(by_key.values()) + [r for r in source_rows if r[0] is None]
+        assert got == sorted(expected, key=str)
+
+    check()
