@@ -94,5 +94,7 @@ def zorder(df: DataFrame, path: str, cols: Sequence[str], files: int = 64, bits:
     ranks = [_rank(c, bounds[c]) for c in cols]
     with_z = (df.withColumn("__z", z_value(ranks, bits))
               .withColumn("zcell", F.shiftright(F.col("__z"), n * (bits - cell_bits))))
-    (with_z.repartitionByRange(tasks, "__z").sortWithinPartitions("__z", *cols).drop("__z")
+    # Sorting by cell first meets the partitioned writer's required order, so it adds no sort of
+    # its own and each file keeps the Z order (the cell is the Z-value's top bits).
+    (with_z.repartitionByRange(tasks, "__z").sortWithinPartitions("zcell", "__z", *cols).drop("__z")
      .write.mode("overwrite").partitionBy("zcell").parquet(path))

@@ -98,7 +98,7 @@ def silver_gl(spark: SparkSession, root: str, out_path: str | None = None) -> Da
     chart = read_table(spark, root, "chart_of_accounts")
     flagged = flag_silver(current_lines(read_table(spark, root, "gl_entries")), chart)
     (flagged.withColumn("status", F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined"))
-     .sortWithinPartitions(*LINE_KEY)
+     .sortWithinPartitions("status", *LINE_KEY)
      .write.mode("overwrite").partitionBy("status").parquet(f"{out_path}/lines"))
     table = spark.read.schema(GL_DDL).parquet(f"{out_path}/lines/status=accepted")
     rules = expand_rules(read_table(spark, root, "file_sources"))

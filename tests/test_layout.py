@@ -78,3 +78,19 @@ def test_compaction_splits_only_large_loads(spark, scratch):
     counts = Counter(os.path.basename(os.path.dirname(f)) for f in glob.glob(f"{local(out)}/batch_id=*/*.parquet"))
     assert counts["batch_id=1"] == 1 and counts["batch_id=0"] >= 3
     assert spark.read.parquet(out).count() == df.count()
+
+
+def test_zorder_files_are_sorted_on_the_interleaved_order(spark, scratch):
+    from finlake.operators import layout
+
+    gl = spark.read.parquet(f"{oracle.data_dir('sf0.01')}/gl_entries.parquet")
+    out = f"{scratch}/zsorted"
+    layout.zorder(gl, out, ["account_code", "posting_date"], files=16)
+    bounds = layout.quantile_bounds(gl, ["account_code", "posting_date"], 256)
+    z = layout.z_value([layout._rank(c, bounds[c]) for c in ["account_code", "posting_date"]], 8)
+    files = glob.glob(f"{local(out)}/zcell=*/*.parquet")
+    assert len(files) >= 16
+    for f in files:
+        zs = [r[0] for r in spark.read.parquet(f).withColumn("__i", F.monotonically_increasing_id())
+              .orderBy("__i").select(z).collect()]
+        assert zs == sorted(zs), f
