@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finlake.session import work_path
 
@@ -23,3 +27,29 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Slots of a membership bitmap, as a power of two. Its size is fixed, whatever the data; keys that
+#: share a slot let a few more rows through, and callers check those exactly.
+SLOT_BITS = 24
+
+
+def slot(*keys: Column) -> Column:
+    """The slot of a key in a membership bitmap."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << SLOT_BITS))
+
+
+def slot_bitmap(slots: DataFrame) -> Broadcast:
+    """Broadcast bitmap of the slots in the one column of ``slots``."""
+    name = slots.columns[0]
+    cells = (slots.groupBy(F.expr(f"shiftright({name}, 6)").alias("cell"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, cast({name} & 63 as int)))").alias("bits")).toPandas())
+    bitmap = np.zeros(1 << (SLOT_BITS - 6), np.int64)
+    bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    return slots.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def in_bitmap(bitmap: np.ndarray, slots: pa.Array) -> pa.Array:
+    """Whether each slot is set."""
+    at = slots.to_numpy(zero_copy_only=False)
+    return pa.array(((bitmap[at >> 6] >> (at & 63)) & 1).astype(bool))

@@ -10,20 +10,16 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from finlake.llm.common import read_table
+from finlake.llm.common import in_bitmap, read_table, slot, slot_bitmap
 
 #: Characters that the second refinement step looks at.
 PREFIX_CHARS = 128
-#: The keys of groups with company are sent to the scan as a bitmap of fixed size, 2 ** SLOT_BITS
-#: bits. Two keys in one slot cost a needless full hash and never change a result.
-SLOT_BITS = 24
 
 
 def _digests(texts: pa.Array) -> list[str]:
@@ -37,22 +33,10 @@ def text_digest(texts: pa.Array) -> pa.Array:
     return pa.array(_digests(texts), pa.string())
 
 
-def _slot(length: Column, prefix: Column) -> Column:
-    return F.pmod(F.xxhash64(length, prefix), F.lit(1 << SLOT_BITS))
-
-
-def _crowded_slots(keys: DataFrame) -> np.ndarray:
-    """Bitmap of the (length, prefix hash) groups that hold two or more documents."""
+def _crowded(keys: DataFrame) -> DataFrame:
+    """The (length, prefix hash) groups that hold two or more documents."""
     lengths = keys.groupBy("length").count().filter("count > 1").select("length")
-    groups = (keys.join(lengths, "length", "left_semi")
-              .groupBy("length", "prefix").count().filter("count > 1"))
-    cells = (groups.select(_slot(F.col("length"), F.col("prefix")).alias("slot"))
-             .groupBy(F.expr("shiftright(slot, 6)").alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
-             .toPandas())
-    bitmap = np.zeros(1 << (SLOT_BITS - 6), np.int64)
-    bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return bitmap
+    return keys.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().filter("count > 1")
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,20 +49,17 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(
         F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).alias("length"),
         F.xxhash64(F.lower(F.substring(text, 1, PREFIX_CHARS))).alias("prefix"))
-    shared = docs.sparkSession.sparkContext.broadcast(_crowded_slots(rows.select("length", "prefix")))
+    shared = slot_bitmap(_crowded(rows.select("length", "prefix")).select(slot("length", "prefix").alias("slot")))
 
     def hash_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
         for batch in batches:
-            slot = batch.column("slot").to_numpy(zero_copy_only=False)
-            crowded = pa.array(((bitmap[slot >> 6] >> (slot & 63)) & 1).astype(bool))
-            batch = batch.filter(crowded)
+            batch = batch.filter(in_bitmap(shared.value, batch.column("slot")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(_digests(batch.column("text")), pa.string())],
                 ["id", "text_sha256"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    hashed = (rows.select("id", "text", _slot(F.col("length"), F.col("prefix")).alias("slot"))
+    hashed = (rows.select("id", "text", slot("length", "prefix").alias("slot"))
               .mapInArrow(hash_crowded, f"id {id_type}, text_sha256 string"))
     return (hashed.groupBy("text_sha256")
             .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
