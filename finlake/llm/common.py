@@ -39,17 +39,21 @@ def slot(*keys: Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << SLOT_BITS))
 
 
-def slot_bitmap(slots: DataFrame) -> Broadcast:
-    """Broadcast bitmap of the slots in the one column of ``slots``."""
+def slot_bitmap(slots: DataFrame, bits: int = SLOT_BITS) -> Broadcast:
+    """Broadcast bitmap of the slots, below ``2 ** bits``, in the one column of ``slots``."""
     name = slots.columns[0]
     cells = (slots.groupBy(F.expr(f"shiftright({name}, 6)").alias("cell"))
              .agg(F.expr(f"bit_or(shiftleft(1L, cast({name} & 63 as int)))").alias("bits")).toPandas())
-    bitmap = np.zeros(1 << (SLOT_BITS - 6), np.int64)
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     return slots.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def in_bitmap(bitmap: np.ndarray, slots: pa.Array) -> pa.Array:
+def slots_set(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Whether each slot is set."""
-    at = slots.to_numpy(zero_copy_only=False)
-    return pa.array(((bitmap[at >> 6] >> (at & 63)) & 1).astype(bool))
+    return ((bitmap[slots >> 6] >> (slots & 63)) & 1).astype(bool)
+
+
+def in_bitmap(bitmap: np.ndarray, slots: pa.Array) -> pa.Array:
+    """The same for an Arrow column."""
+    return pa.array(slots_set(bitmap, slots.to_numpy(zero_copy_only=False)))

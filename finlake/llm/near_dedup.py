@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from finlake.llm.common import in_bitmap, kept, read_table, slot, slot_bitmap
 from finlake.llm.components import connected_components
+from finlake.llm.hashing import SubstringHash, mixed
 
 #: Coordinates of a signature, and collisions with one partner that put a node into its group.
 #: Sets with a similarity of 0.8 agree on 51 coordinates on average, and on under 35 once in a
@@ -33,19 +34,6 @@ BLOCK_NODES = 1_000
 _SEED = np.random.default_rng(11)
 _FLIPS = _SEED.integers(0, 1 << 63, COORDINATES, np.uint64)
 _FACTORS = _SEED.integers(0, 1 << 63, COORDINATES, np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    steps = np.full(count, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
 
 
 class Shingler:
@@ -57,27 +45,21 @@ class Shingler:
 
     def __init__(self, words: int):
         self.words = words
-        self._up, self._down = _powers(_BASE, 1), _powers(1, 1)
+        self._hash = SubstringHash()
 
     def __call__(self, text: pa.StringScalar) -> np.ndarray:
         raw = np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else np.zeros(0, np.uint8)
-        if len(raw) >= len(self._up):
-            self._up = _powers(_BASE, 2 * len(raw) + 1)
-            self._down = _powers(pow(_BASE, -1, 1 << 64), 2 * len(raw) + 1)
         inside = np.zeros(len(raw) + 2, np.int8)
         inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
         edges = np.flatnonzero(np.diff(inside))
-        starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
+        if not len(edges):
             return np.zeros(0, np.uint64)
         lower = raw + ((raw >= 65) & (raw <= 90)) * np.uint8(32)
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum((lower + np.uint64(1)) * self._up[:len(raw)], out=sums[1:])
-        words = _mixed((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+        words = self._hash(lower, edges[::2], edges[1::2])
         width = min(self.words, len(words))
         shingles = words[:len(words) - width + 1]
         for k in range(1, width):
-            shingles = _mixed(shingles * np.uint64(31) + words[k:len(words) - width + 1 + k])
+            shingles = mixed(shingles * np.uint64(31) + words[k:len(words) - width + 1 + k])
         return np.unique(shingles)
 
 
@@ -92,8 +74,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _set_id(shingles: np.ndarray) -> int:
     """A 64-bit name that equal sets share."""
-    total = _mixed(shingles).sum(keepdims=True)
-    return int(_mixed(total + np.uint64(len(shingles))).view(np.int64)[0])
+    total = mixed(shingles).sum(keepdims=True)
+    return int(mixed(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
