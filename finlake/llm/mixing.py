@@ -61,37 +61,61 @@ def _order_ratio(id_col: Column, share: Column) -> Column:
     return (u / (1 - u)) / (share / (1 - share))
 
 
-def sample_mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Copies of each document: the columns of ``sizes`` plus ``source_size, target, copies``.
+def _placed(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id, source, ...``) with their source's columns, order ratio and its step."""
+    sources = targets.withColumnRenamed("source", "target_source")
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
+    times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    share = times - F.floor(times)
+    ratio = F.when(share > 0, _order_ratio(F.col("doc_id"), share))
+    # ratio / (1 + ratio) is as ordered as the ratio and lies between 0 and 1
+    return rows.withColumns({"whole": F.floor(times).cast("int"), "ratio": ratio,
+                             "step": F.floor(ratio / (1 + ratio) * STEPS).cast("int")})
+
+
+def sampling_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the place in each source's order where its target is filled.
 
-    ``sizes`` has ``doc_id, source, size``; rows with equal ids are separate documents. Every source
-    ends within half a document of its target. Documents without words are never taken.
+    ``sizes`` has ``doc_id, source, size``. Documents enter before ``cut_step``, and in that step
+    below ``cut_ratio`` (null: all). The cut lies within half a document of the target.
     """
-    rows = sizes.join(targets.withColumnRenamed("source", "target_source"),
-                      F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
-    times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (rows.withColumn("whole", F.floor(times).cast("int")).withColumn("share", times - F.floor(times))
-            .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-            .withColumn("ratio", F.when(F.col("share") > 0, _order_ratio(F.col("doc_id"), F.col("share"))))
-            # ratio / (1 + ratio) is as ordered as the ratio and lies in 0 to 1
-            .withColumn("step", F.floor(F.col("ratio") / (1 + F.col("ratio")) * STEPS).cast("int")))
-    step_sizes = rows.filter("share > 0").groupBy("source", "step").agg(F.sum("size").alias("step_size"))
-    upto = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = step_sizes.select(F.col("source").alias("step_source"), F.col("step").alias("at_step"), "step_size",
-                              F.coalesce(F.sum("step_size").over(upto), F.lit(0)).alias("before_step"))
-    placed = rows.join(steps, F.col("source").eqNullSafe(F.col("step_source"))
-                       & (F.col("step") == F.col("at_step")), "left")
-    inside = F.col("before_step") + F.col("step_size") <= F.col("missing")
-    border = ~inside & (F.col("before_step") < F.col("missing"))
-    columns = [*sizes.columns, "source_size", "target"]
-    settled = placed.filter(~F.coalesce(border, F.lit(False))).select(
-        *columns, (F.col("whole") + F.coalesce(inside, F.lit(False)).cast("int")).alias("copies"))
+    rows = _placed(sizes, targets).filter("ratio is not null").withColumn(
+        "missing", F.col("target") - F.col("whole") * F.col("source_size"))
+    before = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (rows.groupBy("source", "step").agg(F.sum("size").alias("step_size"), F.max("missing").alias("missing"))
+             .withColumn("before", F.coalesce(F.sum("step_size").over(before), F.lit(0)))
+             .filter("before < missing").groupBy(F.col("source").alias("cut_source"))
+             .agg(F.max(F.struct("step", "before")).alias("last")).select("cut_source", "last.*")
+             .withColumnRenamed("step", "cut_step"))
     ranked = Window.partitionBy("source").orderBy("ratio", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    last = (placed.filter(border)
-            .withColumn("taken_before", F.col("before_step") + F.coalesce(F.sum("size").over(ranked), F.lit(0)))
-            .select(*columns, (F.col("whole") + (F.col("taken_before") + F.col("size") / 2 <= F.col("missing"))
-                               .cast("int")).alias("copies")))
-    return settled.unionByName(last)
+    ratios = (rows.join(steps, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("step") == F.col("cut_step")))
+              .withColumn("taken", F.col("before") + F.coalesce(F.sum("size").over(ranked), F.lit(0)))
+              .groupBy("cut_source", "cut_step")
+              .agg(F.min(F.when(F.col("taken") + F.col("size") / 2 > F.col("missing"), F.col("ratio"))).alias("cut_ratio")))
+    return targets.join(ratios, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
+
+
+def sample_mix(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id, source, ...``) with ``source_size, target`` and their ``copies`` in the mix.
+
+    Columns of ``docs`` with the names of added ones are replaced.
+    """
+    docs = docs.drop(*cuts.columns[1:], "whole", "ratio", "step", "copies")
+    taken = (F.col("step") < F.col("cut_step")) | (F.col("step") == F.col("cut_step")) & (
+        F.col("cut_ratio").isNull() | (F.col("ratio") < F.col("cut_ratio")))
+    return _placed(docs, cuts).withColumn("copies", F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")).select(
+        *docs.columns, "source_size", "target", "copies")
+
+
+def plan_mix(sizes: DataFrame) -> DataFrame:
+    """Targets and cuts of all sources in ``sizes``, settled once."""
+    return kept(sampling_cuts(sizes, kept(source_targets(sizes), "mix-targets")), "mix-cuts")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each document as often as it has copies, same columns."""
+    mix = sample_mix(docs, plan_mix(kept(document_sizes(docs), "mix-sizes")))
+    return mix.filter("copies > 0").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -106,6 +130,6 @@ def source_mix(spark: SparkSession, tables_root: str) -> DataFrame:
     ``taken`` is the number of words that the mix takes from a document, repeats counted.
     """
     sizes = kept(document_sizes(read_table(spark, tables_root, "documents")), "mix-sizes")
-    mix = sample_mix(sizes, source_targets(sizes))
+    mix = sample_mix(sizes, plan_mix(sizes))
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("size") * F.col("copies")).cast("long").alias("taken"))

@@ -122,7 +122,7 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, node, signature``; node and signature are null for an empty set."""
+    """``doc_id, text_hash, n_shingles, node, signature``; the last two are null or empty for an empty set."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
@@ -130,12 +130,12 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             nodes = [_set_id(s) if len(s) else None for s in sets]
             values = _lists([signature(s) if len(s) else s for s in sets])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), values],
-                ["doc_id", "n_shingles", "node", "signature"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(nodes, pa.int64()), values], ["doc_id", "text_hash", "n_shingles", "node", "signature"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {id_type}, n_shingles long, node long, signature array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        sketch, f"doc_id {id_type}, text_hash long, n_shingles long, node long, signature array<long>")
 
 
 def _groups(nodes: DataFrame) -> DataFrame:
@@ -197,7 +197,9 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Every row of ``docs`` (``doc_id, text``) with its class: ``doc_id, n_shingles, component_id``.
+    """Every row of ``docs`` (``doc_id, text``) with its class.
+
+    Columns: ``doc_id, text_hash`` (``xxhash64`` of the text), ``n_shingles, component_id``.
 
     Documents are linked when their sets of ``words``-word shingles have a Jaccard similarity of
     ``percent`` or more; a class is everything reachable over links, named by its smallest id.
@@ -211,10 +213,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     names = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     members = classes.join(names, "root").select("node", "component_id")
     return sketches.join(members, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each class, the one with the smallest id; same columns.
+
+    Of rows that repeat id and text one stays. Documents without words all stay. Only rows that may
+    have to go are shuffled.
+    """
+    keys = ["doc_id", "text_hash"]
+    classes = near_duplicates(docs, words, percent).groupBy(*keys).agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("repeats"))
+    other = F.col("component_id").isNotNull() & ~F.col("component_id").eqNullSafe(F.col("doc_id"))
+    doubtful = kept(classes.select(*(F.col(k).alias(f"drop_{k}") for k in keys), other.alias("drop_row"), "repeats")
+                    .filter("drop_row or repeats > 1").drop("repeats"), "near-doubtful")
+    bitmap = slot_bitmap(doubtful.select(slot("drop_doc_id", "drop_text_hash").alias("slot")))
+    is_doubtful = F.arrow_udf(lambda slots: in_bitmap(bitmap.value, slots), "boolean").asNondeterministic()
+    rows = docs.withColumn("drop_hash", F.xxhash64("text")).withColumn("drop_doubt", is_doubtful(slot("doc_id", "drop_hash")))
+    repeat = Window.partitionBy("doc_id", "drop_hash").orderBy("doc_id")
+    settled = (rows.filter("drop_doubt")
+               .join(doubtful, F.col("doc_id").eqNullSafe(F.col("drop_doc_id")) & (F.col("drop_hash") == F.col("drop_text_hash")), "left")
+               .filter("drop_row is null or not drop_row").withColumn("drop_repeat", F.row_number().over(repeat))
+               .filter("drop_repeat = 1"))
+    return rows.filter("not drop_doubt").select(docs.columns).unionByName(settled.select(docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_root: str) -> DataFrame:
     """Classes of all documents on four-word shingles: ``doc_id, n_shingles, component_id, kept``."""
     found = near_duplicates(read_table(spark, tables_root, "documents"), words=4)
-    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+    return found.drop("text_hash").withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
