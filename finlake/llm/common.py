@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -41,11 +43,20 @@ def slot(*keys: Column) -> Column:
 
 def slot_bitmap(slots: DataFrame, bits: int = SLOT_BITS) -> Broadcast:
     """Broadcast bitmap of the slots, below ``2 ** bits``, in the one column of ``slots``."""
-    name = slots.columns[0]
-    cells = (slots.groupBy(F.expr(f"shiftright({name}, 6)").alias("cell"))
-             .agg(F.expr(f"bit_or(shiftleft(1L, cast({name} & 63 as int)))").alias("bits")).toPandas())
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at = np.sort(batch.column("slot").to_numpy())
+            for part in np.split(at, np.flatnonzero(np.diff(at >> 16)) + 1) if len(at) else []:
+                found.setdefault(int(part[0] >> 16), np.zeros(1 << 16, bool))[part & 0xFFFF] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int64()), pa.array([np.packbits(b, bitorder="little").tobytes() for b in found.values()], pa.binary())],
+            ["chunk", "bits"])
+
     bitmap = np.zeros(1 << (bits - 6), np.int64)
-    bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    rows = slots.toDF("slot").repartition(F.expr("shiftright(slot, 16)")).mapInArrow(chunks, "chunk long, bits binary")
+    for row in rows.toLocalIterator():
+        bitmap[row.chunk << 10:(row.chunk + 1) << 10] = np.frombuffer(row.bits, np.int64)
     return slots.sparkSession.sparkContext.broadcast(bitmap)
 
 
