@@ -131,7 +131,8 @@ def _located(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
               .select("shard", F.coalesce(F.sum("shard_ids").over(before), F.lit(0)).alias("shard_start")))
-    return blocks.join(shards, "shard").withColumn("start", F.col("start") + F.col("shard_start"))
+    # One row of two numbers per file writer, so the blocks themselves need no shuffle.
+    return blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("shard_start"))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
