@@ -39,8 +39,8 @@ END = 0xFF
 #: Size of the bitmap of repeated anchors, as a power of two.
 ANCHOR_BITS = 26
 #: Keys that a task sorts at a time, and keys that a merge task gets on average.
-RUN_KEYS = 400_000
-BUCKET_KEYS = 60_000
+RUN_KEYS = 120_000
+BUCKET_KEYS = 40_000
 
 _PLACE = [("doc", np.int64), ("text_hash", np.int64), ("at", np.int64), ("low", np.int16), ("high", np.int16)]
 _PIECES = "kind int, bucket int, doc long, text_hash long, start long, end long, shared binary, rests binary, places binary"
@@ -231,12 +231,24 @@ def _sorted_runs(keys: np.ndarray, places: np.ndarray, buckets: np.ndarray) -> I
     for rows in np.split(order, cuts):
         shared = _shared_prefixes(keys[rows])
         rests = keys[rows][np.arange(WIDTH) >= shared[:, None]]
-        yield _rows(kind=[1], bucket=[int(buckets[rows[0]])], shared=[shared.tobytes()], rests=[rests.tobytes()],
-                    places=[places[rows].tobytes()])
+        yield _rows(kind=[1], bucket=[int(buckets[rows[0]])], shared=[shared.tobytes()], rests=[_compressed(rests)],
+                    places=[_compressed(places[rows])])
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(run: dict) -> dict:
+    """A run as its task had it; the prefix lengths tell the sizes."""
+    shared = np.frombuffer(run["shared"], np.uint8)
+    sizes = {"rests": len(shared) * WIDTH - int(shared.sum(dtype=np.int64)), "places": len(shared) * np.dtype(_PLACE).itemsize}
+    return {"shared": run["shared"]} | {name: pa.decompress(run[name], size, "zstd", asbytes=True) for name, size in sizes.items()}
 
 
 def _merged_spans(runs: list[dict]) -> pa.RecordBatch:
     """Spans of the repeated windows among all runs of a bucket."""
+    runs = [_decompressed(run) for run in runs]
     places = np.concatenate([np.frombuffer(run["places"], _PLACE) for run in runs])
     starts = np.cumsum([0, *(len(run["shared"]) for run in runs)])
     merged = np.array(list(merge_runs([Run(r["shared"], r["rests"], int(s)) for r, s in zip(runs, starts)])), np.int64)
