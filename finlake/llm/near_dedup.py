@@ -225,18 +225,19 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     keys = ["doc_id", "text_hash"]
     classes = near_duplicates(docs, words, percent).groupBy(*keys).agg(
         F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("repeats"))
-    other = F.col("component_id").isNotNull() & ~F.col("component_id").eqNullSafe(F.col("doc_id"))
-    doubtful = kept(classes.select(*(F.col(k).alias(f"drop_{k}") for k in keys), other.alias("drop_row"), "repeats")
-                    .filter("drop_row or repeats > 1").drop("repeats"), "near-doubtful")
-    bitmap = slot_bitmap(doubtful.select(slot("drop_doc_id", "drop_text_hash").alias("slot")))
+    goes = F.col("component_id").isNotNull() & ~F.col("component_id").eqNullSafe(F.col("doc_id"))
+    doubtful = kept(classes.select(*(F.col(k).alias(f"doubtful_{k}") for k in keys), goes.alias("goes"), "repeats")
+                    .filter("goes or repeats > 1").drop("repeats"), "near-doubtful")
+    bitmap = slot_bitmap(doubtful.select(slot("doubtful_doc_id", "doubtful_text_hash").alias("slot")))
     is_doubtful = F.arrow_udf(lambda slots: in_bitmap(bitmap.value, slots), "boolean").asNondeterministic()
-    rows = docs.withColumn("drop_hash", F.xxhash64("text")).withColumn("drop_doubt", is_doubtful(slot("doc_id", "drop_hash")))
-    repeat = Window.partitionBy("doc_id", "drop_hash").orderBy("doc_id")
-    settled = (rows.filter("drop_doubt")
-               .join(doubtful, F.col("doc_id").eqNullSafe(F.col("drop_doc_id")) & (F.col("drop_hash") == F.col("drop_text_hash")), "left")
-               .filter("drop_row is null or not drop_row").withColumn("drop_repeat", F.row_number().over(repeat))
-               .filter("drop_repeat = 1"))
-    return rows.filter("not drop_doubt").select(docs.columns).unionByName(settled.select(docs.columns))
+    # The rows travel as one column, so no column of theirs clashes with the names used here.
+    rows = (docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
+            .withColumn("in_doubt", is_doubtful(slot(*keys))))
+    repeat = Window.partitionBy(*keys).orderBy("doc_id")
+    settled = (rows.filter("in_doubt")
+               .join(doubtful, F.col("doc_id").eqNullSafe(F.col("doubtful_doc_id")) & (F.col("text_hash") == F.col("doubtful_text_hash")), "left")
+               .filter("goes is null or not goes").withColumn("copy", F.row_number().over(repeat)).filter("copy = 1"))
+    return rows.filter("not in_doubt").select("document.*").unionByName(settled.select("document.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_root: str) -> DataFrame:
