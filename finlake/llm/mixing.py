@@ -114,8 +114,10 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each document as often as it has copies, same columns."""
-    mix = sample_mix(docs, plan_mix(kept(document_sizes(docs), "mix-sizes")))
-    return mix.filter("copies > 0").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+    # The rows travel as one column, so no column of theirs clashes with the names used here.
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    mix = sample_mix(rows, plan_mix(kept(document_sizes(docs), "mix-sizes")))
+    return mix.filter("copies > 0").select("document", F.explode(F.expr("sequence(1, copies)"))).select("document.*")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
