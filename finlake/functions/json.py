@@ -11,13 +11,13 @@ from finlake.functions.text import strip_ws
 def is_json_object(c: Column | str) -> Column:
     """True when the text, trimmed, is one complete JSON object.
 
-    ``json_object_keys`` is NULL for truncated text, arrays and scalars; the brace check rejects
-    text that continues after a complete object.
+    The text is parsed as the first element of an array that closes with the text's own hash.
+    Anything after a complete object would end that array early or shift the hash.
     """
     t = strip_ws(F.col(c) if isinstance(c, str) else c)
-    return (F.coalesce(
-        t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull(),
-        F.lit(False)))
+    seal = F.xxhash64(t)
+    parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.coalesce(t.startswith("{") & (F.try_variant_get(parsed, "$[1]", "long") == seal), F.lit(False))
 
 
 def json_type_name(v: Column) -> Column:

@@ -65,17 +65,6 @@ def _split_ddl(ddl: str) -> list[str]:
     return parts
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to Spark, which then
-    plans a shuffle join (adaptive execution may still convert it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

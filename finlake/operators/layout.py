@@ -26,20 +26,21 @@ def compact(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int
     sized = df.join(F.broadcast(files), partition_col)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__files"))
     spread = sized.withColumn("__bucket", bucket).repartition(partition_col, "__bucket").drop("__bucket", "__files")
-    (spread.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", max_rows_per_file)
      .partitionBy(partition_col).parquet(path))
 
 
 def quantile_bounds(df: DataFrame, cols: Sequence[str], buckets: int,
                     sample_rows: int = 20_000, total: int | None = None) -> dict[str, list]:
-    """Bucket boundaries per column from one bounded random sample (at most ``sample_rows`` rows).
+    """Bucket boundaries per column from one random sample of about ``sample_rows`` rows.
 
     This is the same sampling Spark's range partitioning uses; only the sample reaches the
     driver, never the table.
     """
     total = df.count() if total is None else total
-    fraction = min(1.0, 2.0 * sample_rows / max(total, 1))
-    sample = df.select(*cols).sample(fraction=fraction, seed=17).limit(sample_rows).collect()
+    fraction = min(1.0, sample_rows / max(total, 1))
+    sample = df.select(*cols).sample(fraction=fraction, seed=17).collect()
     bounds = {}
     for i, c in enumerate(cols):
         values = sorted(r[i] for r in sample if r[i] is not None)
@@ -97,4 +98,4 @@ def zorder(df: DataFrame, path: str, cols: Sequence[str], files: int = 64, bits:
     # Sorting by cell first meets the partitioned writer's required order, so it adds no sort of
     # its own and each file keeps the Z order (the cell is the Z-value's top bits).
     (with_z.repartitionByRange(tasks, "__z").sortWithinPartitions("zcell", "__z", *cols).drop("__z")
-     .write.mode("overwrite").partitionBy("zcell").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("zcell").parquet(path))

@@ -61,28 +61,15 @@ def _merge(target: DataFrame, source: DataFrame, keys: Sequence[str], updated: s
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           update_cols: Sequence[str] | None = None, check: bool = True,
-           small_source_rows: int = 2_000_000) -> DataFrame:
+           update_cols: Sequence[str] | None = None, check: bool = True) -> DataFrame:
     """The target after upserting ``source`` on ``keys``.
 
     Matched target rows take the source values of ``update_cols`` (all columns when None or
     empty); unmatched source rows are inserted whole; unmatched target rows stay. Output columns
     follow the target's order.
-
-    When the source is small (checked: at most ``small_source_rows`` rows), its keys are
-    broadcast: target rows whose key is not in the source pass through a broadcast anti-join
-    without any shuffle, and only the matched target rows meet the source in the keyed merge.
-    A large source takes one full outer join of both sides.
     """
     if check:
         check_upsert_keys(target, source, keys)
     cols = target.columns
     updated = set(update_cols) if update_cols else set(cols)
-    source = source.select(*cols)
-    if source.limit(small_source_rows + 1).count() > small_source_rows:
-        return _merge(target, source, keys, updated)
-    source_keys = F.broadcast(source.select(*keys).filter(
-        " AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct())
-    untouched = target.join(source_keys, list(keys), "left_anti")
-    touched = target.join(source_keys, list(keys), "left_semi")
-    return untouched.select(*cols).unionByName(_merge(touched, source, keys, updated))
+    return _merge(target, source.select(*cols), keys, updated)

@@ -3,7 +3,7 @@
 Every check of a rule set becomes one aggregate expression, so a table is scanned once however
 many checks it has, and the report rows are produced from that single aggregate row (or one row
 per group) with ``inline``. Referential checks add one left join to the distinct lookup keys,
-broadcast when the lookup is small. Checks only report; they never drop rows.
+Checks only report; they never drop rows.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from finlake.operators.keys import broadcast_if_small
-
 REPORT_DDL = "check_seq int, check_name string, passed boolean, observed bigint, detail string"
 
 
@@ -98,7 +96,7 @@ def quality_report(df: DataFrame, checks: Sequence[Check],
         elif chk.kind == "referential_check":
             table, key = chk.lookup.split(".", 1)
             flag = f"__ref{i}"
-            keys = broadcast_if_small(
+            keys = (
                 lookup(table).select(F.col(key).alias(f"__key{i}")).distinct()
                 .withColumn(flag, F.lit(True)))
             data = data.join(keys, data[col] == keys[f"__key{i}"], "left").drop(f"__key{i}")

@@ -13,14 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.operators.keys import broadcast_if_small
-
 
 def snapshot_positions(snapshots: DataFrame, snapshot_col: str) -> DataFrame:
     """Number the snapshots 1, 2, ... in ``snapshot_col`` order.
 
     The snapshot list has one row per snapshot (a few dozen a year), so numbering it in a single
-    partition is cheap; it is then broadcast to the keyed rows.
+    partition is cheap.
     """
     return snapshots.withColumn("__pos", F.row_number().over(Window.orderBy(snapshot_col)))
 
@@ -38,7 +36,7 @@ def scd2_versions(rows: DataFrame, snapshots: DataFrame, key: str, snapshot_col:
     differs from the previous snapshot. It is valid until the time of the snapshot where it
     changes or the key is absent; the versions of the last snapshot have no end.
     """
-    pos = broadcast_if_small(snapshot_positions(snapshots, snapshot_col))
+    pos = snapshot_positions(snapshots, snapshot_col)
     ranked = rows.join(pos.select(snapshot_col, "__pos", time_col), snapshot_col)
     w = Window.partitionBy(key).orderBy("__pos")
     prev_pos = F.lag("__pos").over(w)
@@ -65,7 +63,7 @@ def change_events(rows: DataFrame, snapshots: DataFrame, key: str, snapshot_col:
     Every key of the first snapshot is an insert. ``changed_columns`` lists the differing
     tracked columns of an update, sorted; it is empty for inserts and deletes.
     """
-    pos = broadcast_if_small(snapshot_positions(snapshots, snapshot_col))
+    pos = snapshot_positions(snapshots, snapshot_col)
     last_pos = F.lit(snapshots.count())
     ranked = rows.join(pos.select(snapshot_col, "__pos"), snapshot_col)
     w = Window.partitionBy(key).orderBy("__pos")

@@ -48,7 +48,8 @@ def ingest_bank_lines(spark: SparkSession, lines: DataFrame, raw_path: str, quar
     batches = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
     runs = audit.start(source_id, "bronze", batches)
     try:
-        bad_lines(lines).write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
+        (bad_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch_id").parquet(quarantine_path))
         parsed = parse_bank_lines(lines)
         extra = sorted(f for f in firsts if f not in FIELD_COLUMNS and _NAME.match(f))
         raw = RawTable(spark, raw_path)

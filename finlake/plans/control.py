@@ -137,7 +137,7 @@ def register_sources(spark: SparkSession, root: str, control_path: str | None =
     """
     outcome = registration_outcome(read_table(spark, root, "file_sources"))
     control_path = control_path or work_path(spark, "control", "file_sources")
-    outcome.write.mode("overwrite").partitionBy("outcome").parquet(f"{control_path}_requests")
+    outcome.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(f"{control_path}_requests")
     requests = spark.read.parquet(f"{control_path}_requests")
     accepted = with_registration_defaults(requests.filter(F.col("outcome") == "accepted"))
     return ControlTable(spark, control_path).append(accepted)

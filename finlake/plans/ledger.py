@@ -8,12 +8,13 @@ the lines to small per-account statistics instead of using a window over the acc
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.text import clean_text, month_start, strip_ws
-from finlake.operators.keys import broadcast_if_small, column_names, conform, latest_per_key, scalar
+from finlake.operators.keys import column_names, conform, latest_per_key, scalar
 from finlake.operators.quality import checks_for, quality_report
 from finlake.plans.control import expand_rules
 from finlake.session import work_path
@@ -44,7 +45,7 @@ def dedupe_gl_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_codes(chart: DataFrame) -> DataFrame:
     """Distinct chart account codes, broadcast after a size check."""
-    return broadcast_if_small(chart.select(F.col("account_code").alias("__chart_code")).distinct())
+    return chart.select(F.col("account_code").alias("__chart_code")).distinct()
 
 
 def split_silver(lines: DataFrame, chart: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +100,7 @@ def silver_gl(spark: SparkSession, root: str, out_path: str | None = None) -> Da
     flagged = flag_silver(current_lines(read_table(spark, root, "gl_entries")), chart)
     (flagged.withColumn("status", F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined"))
      .sortWithinPartitions("status", *LINE_KEY)
-     .write.mode("overwrite").partitionBy("status").parquet(f"{out_path}/lines"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(f"{out_path}/lines"))
     table = spark.read.schema(GL_DDL).parquet(f"{out_path}/lines/status=accepted")
     rules = expand_rules(read_table(spark, root, "file_sources"))
     report = quality_report(table, checks_for(rules, "gl_entries"), lambda t: read_table(spark, root, t))
@@ -150,29 +151,35 @@ def trial_balance(spark: SparkSession, root: str) -> DataFrame:
     w = (Window.partitionBy("entity_code", "account_code").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, -1))
     balances = filled.withColumn("opening", F.coalesce(F.sum("net").over(w), F.lit(0)))
-    chart = broadcast_if_small(read_table(spark, root, "chart_of_accounts")
-                               .select("account_code", "account_type", "normal_balance"))
+    chart = (read_table(spark, root, "chart_of_accounts")
+             .select("account_code", "account_type", "normal_balance"))
     out = (balances.join(chart, "account_code", "left")
            .withColumn("closing", F.col("opening") + F.col("debit") - F.col("credit")))
     return conform(out, f"entity_code string, account_code string, account_type string, normal_balance string, "
                         f"month date, opening {MONEY}, debit {MONEY}, credit {MONEY}, closing {MONEY}")
 
 
-def account_ancestors(chart: DataFrame, max_depth: int = 64) -> DataFrame:
+def account_ancestors(chart: DataFrame, work: str | None = None) -> DataFrame:
     """(account_code, ancestor_code) for every account and each account above it, itself included.
 
     The chart is walked one level per step with a join to the parent edges until no account has
-    a further parent; the number of steps is the depth of the tree.
+    a further parent; the number of steps is the depth of the tree. Each step's pairs are written
+    below ``work`` (default: a fresh work folder), so no step repeats earlier joins. A chart in
+    which an account is above itself raises ``ValueError``.
     """
-    edges = broadcast_if_small(chart.select(F.col("account_code").alias("__child"),
-                                            F.col("parent_code").alias("__parent"))
-                               .filter(F.col("__parent").isNotNull()))
-    closure = chart.select("account_code", F.col("account_code").alias("ancestor_code"))
-    frontier = closure
-    for _ in range(max_depth):
-        frontier = (frontier.join(edges, frontier["ancestor_code"] == edges["__child"])
-                    .select("account_code", F.col("__parent").alias("ancestor_code")))
-        if frontier.limit(1).count() == 0:
+    edges = (chart.select(F.col("account_code").alias("__child"),
+                          F.col("parent_code").alias("__parent"))
+             .filter(F.col("__parent").isNotNull()))
+    work = work or work_path(chart.sparkSession, "account_ancestors")
+    closure = frontier = chart.select("account_code", F.col("account_code").alias("ancestor_code")).distinct()
+    for level in count(1):
+        frontier = materialize(frontier.join(edges, frontier["ancestor_code"] == edges["__child"])
+                               .select("account_code", F.col("__parent").alias("ancestor_code")).distinct(),
+                               f"{work}/level-{level}")
+        pairs, loops = frontier.agg(F.count(F.lit(1)), F.count_if(F.col("account_code") == F.col("ancestor_code"))).first()
+        if loops:
+            raise ValueError("the chart of accounts has an account above itself")
+        if not pairs:
             break
         closure = closure.unionByName(frontier)
     return closure.distinct()
@@ -183,12 +190,12 @@ def account_hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
     chart = read_table(spark, root, "chart_of_accounts")
     lines = silver_lines(spark, root)
     direct = lines.groupBy("entity_code", "account_code").agg(F.sum("amount").alias("direct_net"))
-    ancestors = broadcast_if_small(account_ancestors(chart))
+    ancestors = account_ancestors(chart)
     rolled = (direct.join(ancestors, "account_code")
               .groupBy("entity_code", "ancestor_code").agg(F.sum("direct_net").alias("rolled_net"))
               .withColumnRenamed("ancestor_code", "account_code"))
     entities = direct.select("entity_code").distinct()
-    accounts = broadcast_if_small(chart.select("account_code", "parent_code", "level"))
+    accounts = chart.select("account_code", "parent_code", "level")
     # The report has one row per entity and chart account by definition; the chart is small.
     grid = entities.crossJoin(accounts)
     out = (grid.join(direct, ["entity_code", "account_code"], "left")
@@ -235,7 +242,7 @@ def amount_outliers_by_account(spark: SparkSession, root: str, min_lines: int =
     stats = (lines.groupBy("account_code")
              .agg(F.count(F.lit(1)).alias("__n"), F.avg(amt).alias("__mean"), F.stddev_samp(amt).alias("__sd"))
              .filter((F.col("__n") >= min_lines) & (F.col("__sd") > 0)))
-    scored = (lines.join(broadcast_if_small(stats), "account_code")
+    scored = (lines.join(stats, "account_code")
               .withColumn("z", (amt - F.col("__mean")) / F.col("__sd")))
     return conform(scored.filter(F.abs("z") > threshold),
                    "journal_id string, line_no int, account_code string, amount decimal(18,2), z double")
@@ -254,7 +261,7 @@ def clearing_account_check(spark: SparkSession, root: str) -> DataFrame:
 def cost_center_expense_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Expense lines and net per entity, cost center and month."""
     chart = read_table(spark, root, "chart_of_accounts")
-    expense = broadcast_if_small(chart.filter(F.col("account_type") == "expense").select("account_code"))
+    expense = chart.filter(F.col("account_type") == "expense").select("account_code")
     lines = silver_lines(spark, root).join(expense, "account_code", "left_semi")
     out = lines.groupBy("entity_code", "cost_center", month_start("posting_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("net"))
@@ -421,8 +428,8 @@ def journal_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
                 .groupBy("account_code").agg(F.count(F.lit(1)).alias("__acct_journals")))
     close_start = F.date_add(F.add_months(month_start("posting_date"), 1), 5).cast("timestamp")
     words = "|".join(MANUAL_ENTRY_WORDS)
-    scored_lines = (lines.join(broadcast_if_small(stats), "account_code")
-                    .join(broadcast_if_small(acct_use), "account_code")
+    scored_lines = (lines.join(stats, "account_code")
+                    .join(acct_use, "account_code")
                     .withColumn("__z", F.when(F.col("__sd") > 0, F.abs((amt - F.col("__mean")) / F.col("__sd")))
                                 .otherwise(F.lit(0.0))))
     per_journal = scored_lines.groupBy("journal_id").agg(

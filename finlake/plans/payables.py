@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.text import blank_to_null, clean_text, is_blank, month_start, strict_iso_date, \
     strict_money, strip_ws
-from finlake.operators.keys import broadcast_if_small, column_names, conform, desc_nulls_last, latest_per_key
+from finlake.operators.keys import column_names, conform, desc_nulls_last, latest_per_key
 from finlake.operators.merge import upsert
 from finlake.operators.quality import checks_for, quality_report
 from finlake.plans.control import expand_rules
@@ -171,8 +171,8 @@ def ap_orphan_vendors(spark: SparkSession, root: str) -> DataFrame:
     """Payables vendor ids (trimmed) that appear in no vendor-master extract."""
     raw = read_table(spark, root, "ap_invoices").withColumn("vendor_id", strip_ws("vendor_id")) \
         .filter(F.col("vendor_id").isNotNull() & (F.col("vendor_id") != ""))
-    known = broadcast_if_small(read_table(spark, root, "vendor_master")
-                               .select(strip_ws("vendor_id").alias("vendor_id")).distinct())
+    known = (read_table(spark, root, "vendor_master")
+             .select(strip_ws("vendor_id").alias("vendor_id")).distinct())
     orphans = raw.join(known, "vendor_id", "left_anti")
     out = orphans.groupBy("vendor_id").agg(
         F.count_distinct(strip_ws("invoice_id")).alias("invoices"),
@@ -212,6 +212,6 @@ def ap_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     inv = silver_invoices(spark, root).filter(F.col("vendor_id").isNotNull() & F.col("invoice_date").isNotNull())
     monthly = inv.groupBy("vendor_id", month_start("invoice_date").alias("month")).agg(
         F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"))
-    names = broadcast_if_small(current_vendor_names(read_table(spark, root, "vendor_master")))
+    names = current_vendor_names(read_table(spark, root, "vendor_master"))
     out = monthly.join(names, "vendor_id", "left")
     return conform(out, f"vendor_id string, month date, vendor_name string, invoices bigint, amount_total {MONEY}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlake.operators.keys import broadcast_if_small, conform
+from finlake.operators.keys import conform
 from finlake.operators.scd import change_events
 from finlake.plans.payables import silver_invoices
 from finlake.plans.vendors import TRACKED, extract_times, reduce_extracts, vendor_scd2_frame
@@ -23,7 +23,7 @@ MONEY = "decimal(28,2)"
 def vendor_as_of_invoice(spark: SparkSession, root: str) -> DataFrame:
     """Each current invoice with the vendor attributes valid when the invoice first landed."""
     inv = silver_invoices(spark, root).select("invoice_id", "vendor_id", "first_landed")
-    versions = broadcast_if_small(vendor_scd2_frame(read_table(spark, root, "vendor_master")).select(
+    versions = (vendor_scd2_frame(read_table(spark, root, "vendor_master")).select(
         F.col("vendor_id").alias("__vid"), "vendor_name", "payment_terms", "status", "bank_account",
         "valid_from", "valid_to"))
     cond = ((inv["vendor_id"] == versions["__vid"]) & (versions["valid_from"] <= inv["first_landed"])
@@ -41,7 +41,7 @@ def bank_account_changes(vm: DataFrame) -> DataFrame:
     changes = events.filter((F.col("change") == "update") & F.array_contains("changed_columns", "bank_account"))
     new = reduced.select("vendor_id", "batch_id", F.col("bank_account").alias("new_bank_account"))
     # Each extract paired with the one before it (the extract list is small).
-    prev_batch = broadcast_if_small(times.select(
+    prev_batch = (times.select(
         "batch_id", F.lag("batch_id").over(Window.orderBy("batch_id")).alias("__prev")))
     old = (reduced.select("vendor_id", F.col("batch_id").alias("__prev"), F.col("bank_account").alias("old_bank_account"))
            .join(prev_batch, "__prev").drop("__prev"))
@@ -54,7 +54,7 @@ def vendor_bank_changes(spark: SparkSession, root: str, window_days: int = 30) -
     changes = bank_account_changes(read_table(spark, root, "vendor_master")).select(
         "vendor_id", "batch_id", "changed_at", "old_bank_account", "new_bank_account")
     inv = silver_invoices(spark, root).select(F.col("vendor_id").alias("__vid"), "first_landed", "amount")
-    small = broadcast_if_small(changes.select("vendor_id", "batch_id", "changed_at"))
+    small = changes.select("vendor_id", "batch_id", "changed_at")
     cond = ((inv["__vid"] == small["vendor_id"]) & (inv["first_landed"] >= small["changed_at"])
             & (inv["first_landed"] < small["changed_at"] + F.expr(f"INTERVAL {int(window_days)} DAYS")))
     hits = (inv.join(small, cond).groupBy("vendor_id", "batch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.text import strip_ws
-from finlake.operators.keys import broadcast_if_small, conform, latest_per_key, scalar
+from finlake.operators.keys import conform, latest_per_key, scalar
 from finlake.operators.scd import change_events, scd2_versions
 from finlake.operators.graph import connected_components
 from finlake.session import work_path

@@ -94,3 +94,12 @@ def test_zorder_files_are_sorted_on_the_interleaved_order(spark, scratch):
         zs = [r[0] for r in spark.read.parquet(f).withColumn("__i", F.monotonically_increasing_id())
               .orderBy("__i").select(z).collect()]
         assert zs == sorted(zs), f
+
+
+def test_rewrites_leave_no_old_rows(spark, scratch):
+    from finlake.operators import layout
+
+    for write in (lambda df: layout.zorder(df, f"{scratch}/t", ["id"]), lambda df: layout.compact(df, f"{scratch}/t", "part")):
+        for rows in (3000, 20):
+            write(spark.range(rows).withColumn("part", F.col("id") % 7))
+            assert spark.read.parquet(f"{scratch}/t").count() == rows

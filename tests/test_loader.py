@@ -76,6 +76,8 @@ def test_incremental_loads_and_retry(spark, scratch):
     # A retried landing replaces its own partition: no row twice.
     loader.run("s", load_ids=[2])
     assert loader.raw_table("s").read().count() == 3
+    # A run with nothing new changes nothing.
+    assert loader.run("s").count() == 0
     mark = loader.control.current().filter("source_id = 's'").first().last_loaded_at
     assert mark.date() == dt.date(2024, 1, 6)
 
@@ -92,6 +94,7 @@ def test_full_reload_appends_per_load(spark, scratch):
     assert table.count() == 6 and table.select("_load_id").distinct().count() == 2
     loader.run("s", load_ids=[1])
     assert loader.raw_table("s").read().count() == 6
+    assert loader.run("s").count() == 0
 
 
 def test_schema_evolution(spark, scratch):

@@ -61,19 +61,17 @@ TARGET = [(1, "a", 10), (2, "b", 20), (None, "n", 0)]
 SOURCE = [(2, None, 21), (3, "c", 30), (None, "m", 1)]
 
 
-@pytest.mark.parametrize("small_source_rows", [0, 100])
-def test_upsert_all_columns(spark, small_source_rows):
+def test_upsert_all_columns(spark):
     t = spark.createDataFrame(TARGET, UPSERT_SCHEMA)
     s = spark.createDataFrame(SOURCE, UPSERT_SCHEMA)
-    got = sorted(rows(upsert(t, s, ["id"], small_source_rows=small_source_rows)), key=str)
+    got = sorted(rows(upsert(t, s, ["id"])), key=str)
     assert got == sorted([(1, "a", 10), (2, None, 21), (3, "c", 30), (None, "n", 0), (None, "m", 1)], key=str)
 
 
-@pytest.mark.parametrize("small_source_rows", [0, 100])
-def test_upsert_listed_columns(spark, small_source_rows):
+def test_upsert_listed_columns(spark):
     t = spark.createDataFrame(TARGET, UPSERT_SCHEMA)
     s = spark.createDataFrame(SOURCE, UPSERT_SCHEMA)
-    got = sorted(rows(upsert(t, s, ["id"], ["amount"], small_source_rows=small_source_rows)), key=str)
+    got = sorted(rows(upsert(t, s, ["id"], ["amount"])), key=str)
     assert got == sorted([(1, "a", 10), (2, "b", 21), (3, "c", 30), (None, "n", 0), (None, "m", 1)], key=str)
 
 
@@ -284,3 +282,29 @@ def test_upsert_matches_dict_model(spark):
         assert got == sorted(expected, key=str)
 
     check()
+
+
+def test_account_ancestors_of_a_deep_chart(spark):
+    from finlake.plans.ledger import account_ancestors
+
+    chain = spark.range(1, 12).selectExpr("string(id) account_code", "if(id > 1, string(id - 1), null) parent_code")
+    assert account_ancestors(chain).count() == 11 * 12 // 2
+    with pytest.raises(ValueError):
+        account_ancestors(spark.createDataFrame([("a", "b"), ("b", "a")], "account_code string, parent_code string"))
+
+
+def test_json_object_is_one_complete_object(spark):
+    from finlake.functions.json import is_json_object
+
+    # Texts broken on purpose for this test.
+    cases = {'{"a":1}': True, ' {"a":{"b":[1,2]}} ': True, "{}": True, '{"a":1}{"b":2}': False, '{"a":1} }': False,
+             "{'a':1}": False, '{"a":1}] }': False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, "": False, None: False}
+    found = spark.createDataFrame([(t,) for t in cases], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert {r.t: r.ok for r in found} == cases
+
+
+def test_schemas_merge_without_regard_to_case(spark):
+    from finlake.sources.raw import merge_schemas
+
+    old, new = (spark.createDataFrame([], ddl).schema for ddl in ("memo string, n int", "Memo string, N bigint, extra string"))
+    assert merge_schemas(old, new).simpleString() == "struct<memo:string,n:bigint,extra:string>"
