@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ ANCHOR_BITS = 26
 #: Keys that a task sorts at a time, and keys that a merge task gets on average.
 RUN_KEYS = 120_000
 BUCKET_KEYS = 40_000
+#: Keys whose windows are hashed at a time.
+HASH_KEYS = 2_000
 
 _PLACE = [("doc", np.int64), ("text_hash", np.int64), ("at", np.int64), ("low", np.int16), ("high", np.int16)]
 _PIECES = "kind int, bucket int, doc long, text_hash long, start long, end long, shared binary, rests binary, places binary"
@@ -79,11 +82,10 @@ def anchor_keys(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sort keys of anchors, one row of ``WIDTH`` bytes each."""
     padded = np.concatenate([np.zeros(BEFORE + 1, np.uint8), raw, np.zeros(LENGTH + 1, np.uint8)])
     padded[BEFORE], padded[BEFORE + 1 + len(raw)] = END, END
-    centre = at[:, None] + BEFORE + 1
     keys = np.empty((len(at), WIDTH), np.uint8)
-    keys[:, :LENGTH] = padded[centre + np.arange(LENGTH)]
+    keys[:, :LENGTH] = sliding_window_view(padded, LENGTH)[at + BEFORE + 1]
     keys[:, LENGTH] = END
-    keys[:, LENGTH + 1:-1] = padded[centre - 1 - np.arange(BEFORE)]
+    keys[:, LENGTH + 1:-1] = sliding_window_view(padded, BEFORE)[at + 1][:, ::-1]
     keys[:, -1] = END
     return keys
 
@@ -182,13 +184,17 @@ def repeated_windows(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     Row i, column x stands for the window that starts x bytes before anchor i.
     """
     up = powers(BASE, LENGTH + 1)
-    ahead = np.cumsum((keys[:, :LENGTH] + np.uint64(1)) * up[:LENGTH], axis=1)
-    back = np.zeros((len(keys), BEFORE + 1), np.uint64)
-    np.cumsum((keys[:, LENGTH + 1:-1] + np.uint64(1)) * up[1:BEFORE + 1], axis=1, out=back[:, 1:])
     reach = np.arange(BEFORE + 1)
-    names = mixed(mixed(ahead[:, LENGTH - 1 - reach]) + mixed(back + reach.astype(np.uint64)))
     picked = (places["low"][:, None] <= reach) & (reach <= places["high"][:, None])
-    _, first = np.unique(names[picked], return_index=True)
+    names = [np.zeros(0, np.uint64)]
+    for begin in range(0, len(keys), HASH_KEYS):
+        part = keys[begin:begin + HASH_KEYS]
+        ahead = np.cumsum((part[:, :LENGTH] + np.uint64(1)) * up[:LENGTH], axis=1)
+        back = np.zeros((len(part), BEFORE + 1), np.uint64)
+        np.cumsum((part[:, LENGTH + 1:-1] + np.uint64(1)) * up[1:BEFORE + 1], axis=1, out=back[:, 1:])
+        windows = mixed(mixed(ahead[:, LENGTH - 1 - reach]) + mixed(back + reach.astype(np.uint64)))
+        names.append(windows[picked[begin:begin + HASH_KEYS]])
+    _, first = np.unique(np.concatenate(names), return_index=True)
     later = np.ones(int(picked.sum()), bool)
     later[first] = False
     repeated = np.zeros(picked.shape, bool)
