@@ -222,3 +222,11 @@ def test_empty_tables(spark, docs):
     assert near_dedup.near_duplicates(none).count() == repeated_passages.remove_repeats(none).count() == 0
     assert mixing.mixed_documents(none).count() == exact_dedup.duplicate_groups(none).count() == 0
     assert pii.find_personal_data(none).count() == 0
+
+
+def test_mixed_documents_keep_their_columns(spark):
+    names = ["copy", "copies", "target", "step", "whole", "ratio", "document", "size"]
+    docs = spark.range(200).selectExpr("id doc_id", "'a b c' text", "'s' source", *(f"'own' {n}" for n in names))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and mixed.count() == 300
+    assert {tuple(r) for r in mixed.select(names).collect()} == {("own",) * len(names)}
