@@ -42,8 +42,10 @@ ANCHOR_BITS = 26
 #: Keys that a task sorts at a time, and keys that a merge task gets on average.
 RUN_KEYS = 120_000
 BUCKET_KEYS = 40_000
-#: Keys whose windows are hashed at a time.
+#: Keys that are unpacked, or whose windows are hashed, at a time.
 HASH_KEYS = 2_000
+#: Windows of a text that are searched for anchors at a time.
+PART_WINDOWS = 1 << 16
 
 _PLACE = [("doc", np.int64), ("text_hash", np.int64), ("at", np.int64), ("low", np.int16), ("high", np.int16)]
 _PIECES = "kind int, bucket int, doc long, text_hash long, start long, end long, shared binary, rests binary, places binary"
@@ -59,23 +61,27 @@ class Anchors(NamedTuple):
 
 
 def find_anchors(raw: np.ndarray, hasher: SubstringHash) -> Anchors:
-    """The anchor of every window, each anchor once."""
+    """The anchor of every window, each anchor once; long texts are hashed part by part."""
     windows = len(raw) - LENGTH + 1
-    if windows < 1:
-        none = np.zeros(0, np.int64)
-        return Anchors(none, none.astype(np.uint64), none, none)
-    begins = np.arange(len(raw) - PIECE + 1)
-    hashes = hasher(raw, begins, begins + PIECE)
-    # High half hash, low half position: the smallest is the leftmost of equal hashes.
-    least = (hashes >> np.uint64(32) << np.uint64(32)) | begins.astype(np.uint64)
-    span = 1
-    while span < BEFORE + 1:
-        step = min(span, BEFORE + 1 - span)
-        least, span = np.minimum(least[:-step], least[step:]), span + step
-    picked = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, picked[1:] != picked[:-1]])
-    last = np.r_[first[1:], windows] - 1
-    return Anchors(picked[first], hashes[picked[first]], picked[first] - last, picked[first] - first)
+    turns = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for begin in range(0, windows, PART_WINDOWS):
+        part = raw[begin:min(begin + PART_WINDOWS, windows) + LENGTH - 1]
+        begins = np.arange(len(part) - PIECE + 1)
+        hashes = hasher(part, begins, begins + PIECE)
+        # High half hash, low half position: the smallest is the leftmost of equal hashes.
+        least = (hashes >> np.uint64(32) << np.uint64(32)) | begins.astype(np.uint64)
+        span = 1
+        while span < BEFORE + 1:
+            step = min(span, BEFORE + 1 - span)
+            least, span = np.minimum(least[:-step], least[step:]), span + step
+        picked = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.r_[True, picked[1:] != picked[:-1]])
+        turns.append((begin + first, begin + picked[first], hashes[picked[first]]))
+    first, at, hashes = map(np.concatenate, zip(*turns))
+    new = np.diff(at, prepend=-1) != 0  # windows of two parts can share an anchor
+    first, at, hashes = first[new], at[new], hashes[new]
+    last = np.r_[first[1:], windows][:len(first)] - 1
+    return Anchors(at, hashes, at - last, at - first)
 
 
 def anchor_keys(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -223,8 +229,13 @@ def _span_rows(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Rec
     return _rows(kind=np.zeros(len(start), np.int32), doc=places["doc"], text_hash=places["text_hash"], start=start, end=end)
 
 
-def _sorted_runs(keys: np.ndarray, places: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Spans of keys that repeat within the run, and one front-coded run per bucket of the others."""
+def _sorted_runs(waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Spans of keys that repeat within the run, and one front-coded run per bucket of the others.
+
+    Takes the keys, places and buckets out of ``waiting``, so that nothing holds them twice.
+    """
+    keys, places, buckets = map(np.concatenate, zip(*waiting))
+    waiting.clear()
     order = np.lexsort((places["at"], places["text_hash"], places["doc"]))
     order = order[np.argsort(keys[order].view(f"S{WIDTH}").ravel(), kind="stable")]
     keys, places, buckets = keys[order], places[order], buckets[order]
@@ -272,9 +283,16 @@ def _merged_spans(runs: list[dict]) -> pa.RecordBatch:
 
 def _unpacked(run: dict) -> np.ndarray:
     """All keys of a front-coded run: each byte is where its column was last spelled out."""
-    spelled = np.arange(WIDTH) >= np.frombuffer(run["shared"], np.uint8)[:, None]
-    where = np.where(spelled, np.cumsum(spelled).reshape(spelled.shape) - 1, 0)
-    return np.frombuffer(run["rests"], np.uint8)[np.maximum.accumulate(where, axis=0)]
+    prefixes, rests = np.frombuffer(run["shared"], np.uint8), np.frombuffer(run["rests"], np.uint8)
+    keys, before, at = np.empty((len(prefixes), WIDTH), np.uint8), np.zeros(WIDTH, np.uint8), 0
+    for begin in range(0, len(prefixes), HASH_KEYS):
+        spelled = np.arange(WIDTH) >= prefixes[begin:begin + HASH_KEYS, None]
+        ends = np.cumsum(spelled).reshape(spelled.shape)
+        known = np.concatenate([before, rests[at:at + ends[-1, -1]]])
+        where = np.where(spelled, WIDTH - 1 + ends, np.arange(WIDTH))
+        keys[begin:begin + HASH_KEYS] = known[np.maximum.accumulate(where, axis=0)]
+        before, at = keys[begin + len(spelled) - 1], at + ends[-1, -1]
+    return keys
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -312,10 +330,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                                         (found.hashes[part] >> np.uint64(ANCHOR_BITS)) % np.uint64(buckets)))
                         count += len(part)
                     if count >= RUN_KEYS:
-                        yield from _sorted_runs(*map(np.concatenate, zip(*waiting)))
-                        waiting, count = [], 0
+                        yield from _sorted_runs(waiting)
+                        count = 0
         if waiting:
-            yield from _sorted_runs(*map(np.concatenate, zip(*waiting)))
+            yield from _sorted_runs(waiting)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, waiting = None, []
