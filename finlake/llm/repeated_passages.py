@@ -391,12 +391,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
     rows = rows.withColumn("touched", F.arrow_udf(is_touched, "boolean").asNondeterministic()(slot("doc", "text_hash")))
-    columns = ["doc_id", "text", "spans"]
-    whole = rows.filter("not touched").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)).select(columns)
-    parted = rows.filter("touched").join(spans, ["doc", "text_hash"], "left").select(columns)
+    # Texts that lose nothing need no Python, so no task runs two Python workers at once.
+    whole = rows.filter("not touched").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept_bytes"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return whole.unionByName(parted).mapInArrow(
-        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+    parted = (rows.filter("touched").join(spans, ["doc", "text_hash"], "left").select("doc_id", "text", "spans")
+              .mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_bytes binary"))
+    return whole.unionByName(parted)
 
 
 def documents_without_repeats(spark: SparkSession, tables_root: str) -> DataFrame:
