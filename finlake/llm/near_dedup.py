@@ -1,12 +1,11 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
 A document is the set of its word shingles; documents with equal sets are one node. Every node is
-posted under each (coordinate, value) pair of its signature. Within a posting list a node only
-counts its collision with the list's first and last node, so the merge skips all other pairs, and
-nodes that meet one partner often enough fall into one group. Inside a group the full sets decide:
-blocks of nodes are compared by exact intersection sizes, and only links that connect something new
-are passed on. Similar documents share most coordinates, so they meet in a group; the exact check
-leaves no wrong link.
+posted under the rarest (coordinate, value) pairs of its signature, so many that two nodes which agree
+on enough coordinates must share a posting list, however common their text is. The nodes of a list
+fall into one group. Inside a group the full sets decide: blocks of nodes are compared by exact
+intersection sizes, and only links that connect something new are passed on. Similar documents share
+most coordinates, so they meet in a group; the exact check leaves no wrong link.
 """
 
 from __future__ import annotations
@@ -22,11 +21,10 @@ from finlake.llm.common import in_bitmap, kept, read_table, slot, slot_bitmap
 from finlake.llm.components import connected_components
 from finlake.llm.hashing import SubstringHash, mixed
 
-#: Coordinates of a signature, and collisions with one partner that put a node into its group.
-#: Sets with a similarity of 0.8 agree on 51 coordinates on average, and on under 35 once in a
-#: million pairs.
+#: Coordinates of a signature, and on how many of them similar sets agree at least. Sets with a
+#: similarity of 0.8 agree on 51 on average, and on under 35 once in a million pairs.
 COORDINATES = 64
-LEAST_COLLISIONS = 12
+LEAST_AGREEMENT = 35
 #: Blocks of a group hold about this many shingles and nodes at most.
 BLOCK_SHINGLES = 400_000
 BLOCK_NODES = 1_000
@@ -139,14 +137,23 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _groups(nodes: DataFrame) -> DataFrame:
-    """Nodes that may have similar ones: ``node, group``."""
-    postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    heads = (postings.groupBy("coordinate", "value")
-             .agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last"))
-    met = (postings.join(heads, ["coordinate", "value"])
-           .select("node", F.explode(F.array("first", "last")).alias("partner")).filter("node != partner")
-           .groupBy("node", "partner").count().filter(F.col("count") >= LEAST_COLLISIONS))
-    found = kept(connected_components(met.select(F.col("node").alias("a"), F.col("partner").alias("b"))), "near-groups")
+    """Nodes that may have similar ones: ``node, group``.
+
+    With all pairs in one order, the rarest first, two nodes that agree on ``LEAST_AGREEMENT`` pairs
+    share one that comes before the last ``LEAST_AGREEMENT - 1`` pairs of either.
+    """
+    postings = (nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
+                .select("node", F.xxhash64("coordinate", "value").alias("pair")))
+    # Pairs of a single node come first in the order and lead to no other node, so they can be left out.
+    sizes = postings.groupBy("pair").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    ordered = (postings.join(sizes, "pair").groupBy("node")
+               .agg(F.sort_array(F.collect_list(F.struct("size", "pair"))).alias("pairs"))
+               .filter(F.size("pairs") >= LEAST_AGREEMENT))
+    rarest = F.slice("pairs", F.lit(1), F.size("pairs") - (LEAST_AGREEMENT - 1))
+    posted = kept(ordered.select("node", F.explode(rarest["pair"]).alias("pair")), "near-postings")
+    heads = posted.groupBy("pair").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    met = posted.join(heads, "pair").filter("node != first")
+    found = kept(connected_components(met.select(F.col("node").alias("a"), F.col("first").alias("b"))), "near-groups")
     return found.select("node", F.col("root").alias("group")).unionByName(
         found.select(F.col("root").alias("node"), F.col("root").alias("group")).distinct())
 

@@ -66,6 +66,15 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 4, 4, 5, 6, 7, 9, 10, 11, 12]
 
 
+def test_near_copies_made_of_common_lines(spark):
+    lines = [prose(60, 700 + i) for i in range(10)]
+    # The same lines in another order, so the two share no text that is theirs alone.
+    rows = [(5000, "\n".join(lines)), (5001, "\n".join(lines[::-1]))]
+    rows += [(i, f"{prose(30, 1000 + i)}\n{lines[i % 10]}\n{prose(30, 3000 + i)}") for i in range(1000)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 5000) for i, _ in rows}
+
+
 def test_links_within_a_group_equal_brute_force():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 60, 60).astype(np.uint64)
