@@ -4,8 +4,8 @@ Words get log-odds of toxic against clean documents, smoothed by a Dirichlet pri
 their use in all training documents. Only words whose log-odds stand out from their standard error
 enter the lexicon; all others cost a small constant. A word without an entry goes by its beginning,
 which covers inflected and compound forms. One linear scan per text then finds every
-maximal scoring segment, that is, every passage denser in toxic words than the text around it. A
-segment's score counts only as far as it exceeds what the best segment of a clean text of that
+maximal scoring segment, that is, every passage denser in toxic words than the text around it. A word
+scores once per segment, and anew in the next one. A segment's score counts only as far as it exceeds what the best segment of a clean text of that
 length reaches by chance (extreme-value statistics), and a logistic curve turns the sum of these
 excesses into a probability.
 """
@@ -56,32 +56,41 @@ class Segment(NamedTuple):
     score: float
 
 
-def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[Segment]:
-    """All maximal scoring segments in linear time (Ruzzo and Tompa).
+def maximal_segments(hits: list[tuple[int, float]], cost: float, words: list[str] | None = None) -> list[Segment]:
+    """All maximal scoring segments.
 
     ``hits`` has the position and log-odds of lexicon words in order; each word between them costs
-    ``cost``. Segments are disjoint, in order, and neither begin nor end with a loss.
+    ``cost``. With the text's ``words``, one that repeats within a segment costs as much. Segments are
+    disjoint, in order, and neither begin nor end with a loss.
+
+    A segment ends at its highest sum, which is certain once the sum is used up. The scan goes on
+    right behind that end. What it reads twice is bounded by the segment's score, so time is linear.
     """
-    # first, last, sum before, sum after, and the nearest earlier segment with a smaller sum before
-    found: list[tuple[int, int, float, float, int]] = []
-    total, previous = 0.0, None
-    for at, value in hits:
-        if previous is not None:
-            total -= cost * (at - previous - 1)
-        previous, before, total = at, total, total + value
-        if value <= 0:
+    found, begin = [], 0
+    while begin < len(hits):
+        if hits[begin][1] <= 0:
+            begin += 1
             continue
-        first, last, low, high = at, at, before, total
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j = found[j][4]
-            if j < 0 or found[j][3] >= high:
+        first = hits[begin][0]
+        total, best, last, previous, seen = 0.0, 0.0, begin, first - 1, set()
+        for k in range(begin, len(hits)):
+            at, value = hits[k]
+            total -= cost * (at - previous - 1)
+            if k > begin and total <= 0:
+                break
+            previous = at
+            if words is not None:
+                if words[at] in seen:
+                    value = -cost
+                seen.add(words[at])
+            total += value
+            if total > best:
+                best, last = total, k
+            elif total <= 0:
                 break
-            first, low = found[j][0], found[j][2]
-            del found[j:]
-        found.append((first, last, low, high, j))
-    return [Segment(a, b, high - low) for a, b, low, high, _ in found]
+        found.append(Segment(first, hits[last][0], best))
+        begin = last + 1
+    return found
 
 
 class ToxicityModel(NamedTuple):
@@ -98,13 +107,17 @@ class ToxicityModel(NamedTuple):
         """Evidence against a text, and its segments that exceed chance."""
         words = _WORDS.findall((text or "").lower())
         known = {word: value for word in set(words) if (value := self.log_odds(word)) is not None}
-        # A repeated word is no new evidence, else repeated lines would add up.
-        hits = [(i, known.pop(word)) for i, word in enumerate(words) if word in known] if known else []
-        if not hits or max(hits, key=lambda hit: hit[1])[1] <= 0:
+        if max(known.values(), default=0.0) <= 0:
             return 0.0, []
+        hits = [(i, known[word]) for i, word in enumerate(words) if word in known]
         chance = math.log(max(1.0, self.scale * len(words)))
-        segments = [s for s in maximal_segments(hits, self.cost) if self.rate * s.score > chance]
-        return sum(self.rate * s.score - chance for s in segments), segments
+        segments = [s for s in maximal_segments(hits, self.cost, words) if self.rate * s.score > chance]
+        # A passage with the same lexicon words is no new evidence, else repeated lines would add up.
+        evidence: dict[frozenset[str], float] = {}
+        for s in segments:
+            key = frozenset(known.keys() & words[s.first:s.last + 1])
+            evidence[key] = max(evidence.get(key, 0.0), self.rate * s.score - chance)
+        return sum(evidence.values()), segments
 
     def log_odds(self, word: str) -> float | None:
         """Those of the word, else of its longest beginning in the lexicon."""

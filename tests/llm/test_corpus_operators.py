@@ -185,6 +185,21 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.find_items(docs, items.limit(0)).filter("size(leaked_items) > 0").count() == 0
 
 
+def test_later_passages_keep_their_evidence():
+    rude = ["zorgle", "blarfing", "snotwit", "grubnik"]
+    model = toxicity.ToxicityModel(dict.fromkeys(rude, 3.0), 0.3, 1.0, 0.1, 1.0, 0.0)
+    apart = " ".join(f"{word} {prose(60, i)}" for i, word in enumerate(rude))
+    passage = " ".join(rude)
+    start = len(apart.split())
+    evidence, found = model.passages(f"{apart} {passage} {prose(60, 9)}")
+    assert [s[:2] for s in found] == [(start, start + 3)] and evidence > 0
+    assert [s[:2] for s in model.passages(f"{passage} {prose(60, 9)} {passage}")[1]] == [(0, 3), (64, 67)]
+    # One word again and again is no passage, and a repeated line is no more evidence than one.
+    assert model.passages("zorgle " * 300)[1] == []
+    line = f"{passage} {prose(60, 9)} "
+    assert model.passages(line * 5)[0] <= model.passages(line)[0]
+
+
 def test_segments_and_toxicity(spark):
     assert [tuple(s[:2]) for s in toxicity.maximal_segments([(0, 2.0), (2, 3.0), (40, 1.0), (41, -5.0), (42, 2.0)], 0.3)] == [(0, 2), (40, 40), (42, 42)]
     rude = ["zorgle", "blarfing", "snotwit"]
