@@ -2,7 +2,8 @@
 
 A lexer reads assignments in the notations of programming languages, shells, JSON and YAML as pairs
 of a name and a literal. A name assigned from another name takes that one's literal, so the literal
-is judged by every name it reaches. It is reported when one of these names is sensitive. Fixed
+is judged by every name it reaches. It is reported when one of these names is sensitive, unless the
+whole of it is a placeholder or it reads like code. Fixed
 formats (assignments to well-known names, access key ids, long hexadecimal strings) are always
 reported.
 """
@@ -30,7 +31,11 @@ _PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[
                    re.ASCII | re.VERBOSE)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
-_PLACEHOLDER = re.compile(r"[<$%{*]|x{4}|example|change_?me|your[_-]", re.IGNORECASE)
+#: Literals that stand for a value filled in elsewhere; the whole literal has one of these forms.
+_PLACEHOLDER = re.compile(r"""(?:\$\{[^{}]*\}|\$\([^()]*\)|\$[a-z_]\w*|\{\{.*\}\}|\{[^{}]*\}|<[^<>]*>|<%.*%>|%\([^()]*\)[sdr]|%\w+%)+
+                              |\*+|(?:[a-z]+[_-])*x{4,}|[a-z_\s-]*example[a-z_\s-]*|change[_-]?me|your[_-][a-z_-]*""",
+                          re.ASCII | re.IGNORECASE | re.VERBOSE)
+_MARKS = re.compile(r"[^\w\s.<>:/]")
 
 #: How strongly the parts of a name speak for a secret; a name is sensitive from a sum of 1.
 NAME_WEIGHTS = {
@@ -40,6 +45,8 @@ NAME_WEIGHTS = {
 }
 #: Literals of sensitive names count from this many characters.
 LEAST_LITERAL = 6
+#: What speaks for a literal rather than code or prose; it counts from a sum of 1.
+QUOTED, DIGITS, MARK = 1.0, 1.0, 0.5
 
 
 class Span(NamedTuple):
@@ -55,6 +62,12 @@ def _sensitive(name: str) -> bool:
     return sum(NAME_WEIGHTS.get(part, 0.0) for part in parts) >= 1
 
 
+def _is_value(value: str, quoted: bool) -> bool:
+    """Whether what a sensitive name is given is a value of its own."""
+    score = QUOTED * quoted + DIGITS * bool(re.search(r"\d", value)) + MARK * len(_MARKS.findall(value))
+    return score >= 1 and not _PLACEHOLDER.fullmatch(value)
+
+
 def base_spans(text: str) -> list[Span]:
     """Findings of the fixed formats, leftmost and non-overlapping within each kind."""
     found = []
@@ -88,8 +101,7 @@ def literal_spans(text: str) -> list[Span]:
             reached.add(name)
             waiting += sources.get(name, [])
     return [Span(a, "literal", b) for name in reached for a, b in literals[name]
-            if b - a >= LEAST_LITERAL and text[a:b] not in literals and re.search(r"\d", text[a:b])
-            and not _PLACEHOLDER.search(text, a, b)]
+            if b - a >= LEAST_LITERAL and text[a:b] not in literals and _is_value(text[a:b], text[a - 1] in "\"'")]
 
 
 def find_secrets(text: str | None) -> list[Span]:

@@ -232,6 +232,18 @@ def test_secrets():
     assert secrets.find_secrets(None) == secrets.find_secrets("") == []
 
 
+@pytest.mark.parametrize("value", ["Tr0ub$4dor3x", "correct-horse-battery-staple", "pa%ss{wo*rd<7", "my*example*9value"])
+def test_secrets_with_marks_or_without_digits(value):
+    # Invented values.
+    text = f'DB_PASSPHRASE = "{value}"'
+    assert [(s.kind, text[s.start:s.end]) for s in secrets.find_secrets(text)] == [("literal", value)]
+
+
+@pytest.mark.parametrize("value", ["${DB_PASS_1}", "<password1>", "{{ vault.key1 }}", "%(secret1)s", "********", "xxxxxxxx", "$SECRET_1"])
+def test_placeholders_are_no_secrets(value):
+    assert secrets.find_secrets(f'DB_PASSPHRASE = "{value}"\nauth_key: {value}') == []
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(i, " ".join([WORDS[i % 50]] * 60) if i % 3 == 0 else prose(60, i), "en", f"s{i % 4}", int(i % 3 > 0)) for i in range(300)]
     data = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
