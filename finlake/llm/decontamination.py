@@ -2,12 +2,13 @@
 
 A test item of n characters may appear with up to k edits. Split into k + 1 pieces, at least one
 piece of such a copy is untouched, so one Aho-Corasick pass over a text for all pieces finds every
-place worth looking at. Myers' bit-parallel edit distance then decides each of them. Case and runs
-of white space are levelled first, on both sides.
+place worth looking at. Myers' bit-parallel edit distance then decides each of them. Short items must
+appear unchanged and as whole words. Case and runs of white space are levelled first, on both sides.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -21,8 +22,10 @@ from finlake.llm.common import read_table
 
 #: Edits allowed per character of an item.
 EDIT_SHARE = 0.05
-#: Items shorter than this many characters are too common to count as leaks.
-LEAST_CHARS = 40
+#: Items shorter than this many characters may have no edits and must not begin or end within a word.
+SHORT_CHARS = 40
+#: Characters of scripts that are written without spaces between words, or with endings attached.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Characters of test items that one automaton holds; larger benchmarks take several passes.
 BLOCK_CHARS = 20_000_000
 
@@ -32,6 +35,12 @@ def levelled(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def is_word_edge(text: str, at: int) -> bool:
+    """Whether no word goes on across position ``at``."""
+    around = text[max(0, at - 1):at + 1]
+    return not 0 < at < len(text) or not all(c.isalnum() for c in around) or bool(_UNSPACED.search(around))
+
+
 def within_distance(item: str, text: str, most: int) -> int | None:
     """Edits between ``item`` and the closest substring of ``text``, or None if above ``most``.
 
@@ -66,9 +75,9 @@ class ItemMatcher:
         self._items, pieces = [], {}
         for item_id, text in items:
             text = levelled(text)
-            if len(text) < LEAST_CHARS:
+            if not text:
                 continue
-            edits = int(len(text) * edit_share)
+            edits = int(len(text) * edit_share) if len(text) >= SHORT_CHARS else 0
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
             for begin, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[begin:end], []).append((len(self._items), begin))
@@ -90,7 +99,10 @@ class ItemMatcher:
                     continue
                 tried.add((number, start))
                 _, item, edits = self._items[number]
-                if start >= 0 and text.startswith(item, start) or within_distance(
+                if len(item) < SHORT_CHARS:  # its only piece is the whole item
+                    if is_word_edge(text, start) and is_word_edge(text, end + 1):
+                        found.add(number)
+                elif start >= 0 and text.startswith(item, start) or within_distance(
                         item, text[max(0, start - edits):start + len(item) + edits], edits) is not None:
                     found.add(number)
         return sorted({self._items[number][0] for number in found})

@@ -185,6 +185,14 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.find_items(docs, items.limit(0)).filter("size(leaked_items) > 0").count() == 0
 
 
+def test_short_benchmark_items():
+    matcher = decontamination.ItemMatcher([(1, "Who wrote Emma?"), (2, "art"), (3, "日本の首都はどこですか"), (4, " ")])
+    assert matcher.found("Quiz: who  wrote emma? Jane Austen") == [1]
+    assert matcher.found("who wrote Emmy? A party, smart") == []
+    assert matcher.found("party art") == [2]
+    assert matcher.found("問題日本の首都はどこですか答え") == [3]
+
+
 def test_later_passages_keep_their_evidence():
     rude = ["zorgle", "blarfing", "snotwit", "grubnik"]
     model = toxicity.ToxicityModel(dict.fromkeys(rude, 3.0), 0.3, 1.0, 0.1, 1.0, 0.0)
