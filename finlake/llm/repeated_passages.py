@@ -229,6 +229,12 @@ def _span_rows(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Rec
     return _rows(kind=np.zeros(len(start), np.int32), doc=places["doc"], text_hash=places["text_hash"], start=start, end=end)
 
 
+def _in_document_order(places: np.ndarray) -> np.ndarray:
+    """Order of the places, each once: a row that repeats an id and a text brings the same places again."""
+    order = np.lexsort((places["at"], places["text_hash"], places["doc"]))
+    return order[np.r_[True, places[order[1:]] != places[order[:-1]]][:len(order)]]
+
+
 def _sorted_runs(waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Spans of keys that repeat within the run, and one front-coded run per bucket of the others.
 
@@ -236,7 +242,7 @@ def _sorted_runs(waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> It
     """
     keys, places, buckets = map(np.concatenate, zip(*waiting))
     waiting.clear()
-    order = np.lexsort((places["at"], places["text_hash"], places["doc"]))
+    order = _in_document_order(places)
     order = order[np.argsort(keys[order].view(f"S{WIDTH}").ravel(), kind="stable")]
     keys, places, buckets = keys[order], places[order], buckets[order]
     again = _shared_prefixes(keys) == WIDTH
@@ -276,7 +282,7 @@ def _merged_spans(runs: list[dict]) -> pa.RecordBatch:
     numbers = np.sort(numbers[company])
     keys = np.concatenate([_unpacked(run) for run in runs])[numbers]
     places = places[numbers]
-    order = np.lexsort((places["at"], places["text_hash"], places["doc"]))
+    order = _in_document_order(places)
     row, start, end = _spans(repeated_windows(keys[order], places[order]), places[order])
     return _span_rows(places[order][row], start, end)
 

@@ -98,22 +98,41 @@ def test_components_of_a_long_chain(spark):
     assert roots == {**{n: 0 for n in range(1, 301)}, 901: 900}
 
 
-def test_repeated_passages(docs):
-    length, seen, expected = repeated_passages.LENGTH, set(), []
-    ids = [1, 3, 7, 8, 9, 12]
-    for doc_id in ids:
-        raw = next(t for i, t in TEXTS if i == doc_id).encode()
+def without_repeats(texts):
+    """What is left of (id, text) rows in document order, by brute force."""
+    length, seen, left = repeated_passages.LENGTH, set(), []
+    for doc_id, text in texts:
+        raw = text.encode()
         gone = np.zeros(len(raw), bool)
         for at in range(len(raw) - length + 1):
             window = raw[at:at + length]
             gone[at:at + length] |= window in seen
             seen.add(window)
-        expected.append((doc_id, len(raw), int(gone.sum()), np.frombuffer(raw, np.uint8)[~gone].tobytes()))
-    rows = repeated_passages.remove_repeats(docs.filter(docs.doc_id.isin(ids))).collect()
-    assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept_bytes)) for r in rows) == expected
+        left.append((doc_id, len(raw), int(gone.sum()), np.frombuffer(raw, np.uint8)[~gone].tobytes()))
+    return left
+
+
+def found_repeats(docs):
+    return sorted(((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept_bytes)) for r in repeated_passages.remove_repeats(docs).collect()),
+                  key=lambda r: (r[0] is not None, r))
+
+
+def test_repeated_passages(docs):
+    ids = [1, 3, 7, 8, 9, 12]
+    expected = without_repeats([(i, next(t for d, t in TEXTS if d == i)) for i in ids])
+    assert found_repeats(docs.filter(docs.doc_id.isin(ids))) == expected
     assert repeated_passages.remove_repeats(docs).count() == len(TEXTS)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_rows_that_repeat_id_and_text_are_one_document(spark, partitions):
+    once = [(None, prose(80, 3)), (4, prose(90, 2)), (8, prose(90, 2) + " tail")]
+    rows = [once[0], once[1], once[2], once[0], once[1]]
+    left = without_repeats(once)
+    expected = [left[0], left[0], left[1], left[1], left[2]]
+    assert found_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)) == expected
+
+
 def test_merge_of_runs_is_a_sort():
     rng = np.random.default_rng(1)
     keys = rng.integers(97, 99, (400, repeated_passages.WIDTH)).astype(np.uint8)
