@@ -10,7 +10,9 @@ occurs once in the corpus is not repeated. The others are sorted as suffixes fro
 followed by the text before the anchor read backwards, so one key holds all windows of an anchor.
 Tasks sort their suffixes into runs, settle equal ones on the spot and exchange the rest
 front-coded: common prefix length and remainder. A loser tree merges the runs; it compares two keys
-only from the length on that both are known to share with the last winner.
+only from the length on that both are known to share with the last winner. An anchor that occurs too
+often for one task is not merged: its windows are hashed and grouped, and the first place of each
+stays.
 """
 
 from __future__ import annotations
@@ -42,13 +44,15 @@ ANCHOR_BITS = 26
 #: Keys that a task sorts at a time, and keys that a merge task gets on average.
 RUN_KEYS = 120_000
 BUCKET_KEYS = 40_000
+#: Keys of one anchor that a merge task can take; the windows of more frequent anchors are grouped.
+CROWDED_KEYS = 40_000
 #: Keys that are unpacked, or whose windows are hashed, at a time.
 HASH_KEYS = 2_000
 #: Windows of a text that are searched for anchors at a time.
 PART_WINDOWS = 1 << 16
 
 _PLACE = [("doc", np.int64), ("text_hash", np.int64), ("at", np.int64), ("low", np.int16), ("high", np.int16)]
-_PIECES = "kind int, bucket int, doc long, text_hash long, start long, end long, shared binary, rests binary, places binary"
+_PIECES = "kind int, bucket int, doc long, text_hash long, start long, end long, shared binary, rests binary, places binary, windows array<long>"
 
 
 class Anchors(NamedTuple):
@@ -184,22 +188,30 @@ def merge_runs(runs: list[Run]) -> Iterator[tuple[int, int]]:
             winner, losers[node] = play(winner, losers[node])
 
 
+def _window_hashes(keys: np.ndarray) -> np.ndarray:
+    """Hashes of all windows of some keys; column x is the window that starts x bytes before the anchor."""
+    up, reach = powers(BASE, LENGTH + 1), np.arange(BEFORE + 1)
+    ahead = np.cumsum((keys[:, :LENGTH] + np.uint64(1)) * up[:LENGTH], axis=1)
+    back = np.zeros((len(keys), BEFORE + 1), np.uint64)
+    np.cumsum((keys[:, LENGTH + 1:-1] + np.uint64(1)) * up[1:BEFORE + 1], axis=1, out=back[:, 1:])
+    return mixed(mixed(ahead[:, LENGTH - 1 - reach]) + mixed(back + reach.astype(np.uint64)))
+
+
+def _picked(places: np.ndarray) -> np.ndarray:
+    """Which windows around each anchor pick it, by the same columns."""
+    reach = np.arange(BEFORE + 1)
+    return (places["low"][:, None] <= reach) & (reach <= places["high"][:, None])
+
+
 def repeated_windows(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For keys in document order, which of their windows occur under an earlier key.
 
     Row i, column x stands for the window that starts x bytes before anchor i.
     """
-    up = powers(BASE, LENGTH + 1)
-    reach = np.arange(BEFORE + 1)
-    picked = (places["low"][:, None] <= reach) & (reach <= places["high"][:, None])
+    picked = _picked(places)
     names = [np.zeros(0, np.uint64)]
     for begin in range(0, len(keys), HASH_KEYS):
-        part = keys[begin:begin + HASH_KEYS]
-        ahead = np.cumsum((part[:, :LENGTH] + np.uint64(1)) * up[:LENGTH], axis=1)
-        back = np.zeros((len(part), BEFORE + 1), np.uint64)
-        np.cumsum((part[:, LENGTH + 1:-1] + np.uint64(1)) * up[1:BEFORE + 1], axis=1, out=back[:, 1:])
-        windows = mixed(mixed(ahead[:, LENGTH - 1 - reach]) + mixed(back + reach.astype(np.uint64)))
-        names.append(windows[picked[begin:begin + HASH_KEYS]])
+        names.append(_window_hashes(keys[begin:begin + HASH_KEYS])[picked[begin:begin + HASH_KEYS]])
     _, first = np.unique(np.concatenate(names), return_index=True)
     later = np.ones(int(picked.sum()), bool)
     later[first] = False
@@ -218,7 +230,8 @@ def _spans(repeated: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _rows(**columns) -> pa.RecordBatch:
     count = len(next(iter(columns.values())))
-    types = {"kind": pa.int32(), "bucket": pa.int32(), "shared": pa.binary(), "rests": pa.binary(), "places": pa.binary()}
+    types = {"kind": pa.int32(), "bucket": pa.int32(), "shared": pa.binary(), "rests": pa.binary(), "places": pa.binary(),
+             "windows": pa.list_(pa.int64())}
     names = [field.split()[0] for field in _PIECES.split(", ")]
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[n], types.get(n, pa.int64())) if n in columns else pa.nulls(count, types.get(n, pa.int64()))
@@ -235,9 +248,21 @@ def _in_document_order(places: np.ndarray) -> np.ndarray:
     return order[np.r_[True, places[order[1:]] != places[order[:-1]]][:len(order)]]
 
 
+def _window_rows(keys: np.ndarray, places: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The hashed windows of each key, in the order of the text."""
+    for begin in range(0, len(keys), HASH_KEYS):
+        part = places[begin:begin + HASH_KEYS]
+        windows = _window_hashes(keys[begin:begin + HASH_KEYS])[:, ::-1][_picked(part)[:, ::-1]]
+        ends = np.cumsum(np.r_[0, part["high"].astype(np.int64) - part["low"] + 1])
+        yield _rows(kind=np.full(len(part), 2, np.int32), bucket=buckets[begin:begin + HASH_KEYS].astype(np.int32),
+                    doc=part["doc"], text_hash=part["text_hash"], start=part["at"] - part["high"],
+                    windows=pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(windows.view(np.int64))))
+
+
 def _sorted_runs(waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Spans of keys that repeat within the run, and one front-coded run per bucket of the others.
 
+    Negative buckets name crowded anchors, whose keys become windows.
     Takes the keys, places and buckets out of ``waiting``, so that nothing holds them twice.
     """
     keys, places, buckets = map(np.concatenate, zip(*waiting))
@@ -249,9 +274,11 @@ def _sorted_runs(waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> It
     rest = places[again]
     yield _span_rows(rest, rest["at"] - rest["high"], rest["at"] - rest["low"] + LENGTH)
     keys, places, buckets = keys[~again], places[~again], buckets[~again]
-    order = np.argsort(buckets, kind="stable")
+    crowded = np.flatnonzero(buckets < 0)
+    yield from _window_rows(keys[crowded], places[crowded], buckets[crowded])
+    order = np.argsort(buckets, kind="stable")[len(crowded):]
     cuts = np.flatnonzero(np.diff(buckets[order])) + 1
-    for rows in np.split(order, cuts):
+    for rows in np.split(order, cuts) if len(order) else []:
         shared = _shared_prefixes(keys[rows])
         rests = keys[rows][np.arange(WIDTH) >= shared[:, None]]
         yield _rows(kind=[1], bucket=[int(buckets[rows[0]])], shared=[shared.tobytes()], rests=[_compressed(rests)],
@@ -301,6 +328,26 @@ def _unpacked(run: dict) -> np.ndarray:
     return keys
 
 
+def _crowded_spans(pieces: DataFrame) -> DataFrame:
+    """Spans of the windows of crowded anchors that have an earlier place.
+
+    Only the first place of each window is kept per group, so no task holds an anchor. Joining these
+    back by place leaves the repeated windows of every place, and neighbours among them form a span.
+    """
+    place = ["doc", "text_hash", "start"]
+    first = (pieces.select("bucket", *place, F.posexplode("windows").alias("step", "window"))
+             .groupBy("bucket", "window").agg(F.min(F.struct(*place, "step")).alias("first")).select("first.*"))
+    new = first.groupBy(*place).agg(F.collect_list("step").alias("new"))
+    again = F.expr("array_except(sequence(0, steps - 1), coalesce(new, cast(array() as array<int>)))")
+    return (pieces.select(*place, F.size("windows").alias("steps")).distinct().join(new, place, "left")
+            .withColumn("again", again)
+            .select("doc", "text_hash", "start", F.expr("""inline(arrays_zip(
+                filter(again, x -> not array_contains(again, x - 1)),
+                filter(again, x -> not array_contains(again, x + 1))))""").alias("from", "to"))
+            .select("doc", "text_hash", (F.col("start") + F.col("from")).alias("start"),
+                    (F.col("start") + F.col("to") + LENGTH).alias("end")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte ranges to remove: ``doc, text_hash, start, end``; they can overlap.
 
@@ -317,7 +364,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = kept(anchors, "anchors")
     total = anchors.agg(F.sum("count")).first()[0] or 0
     buckets = max(1, total // BUCKET_KEYS)
-    shared_anchors = slot_bitmap(anchors.select((F.col("anchor").bitwiseAND(F.lit((1 << ANCHOR_BITS) - 1))).alias("slot")), ANCHOR_BITS)
+    anchor_slot = F.col("anchor").bitwiseAND(F.lit((1 << ANCHOR_BITS) - 1)).alias("slot")
+    shared_anchors = slot_bitmap(anchors.select(anchor_slot), ANCHOR_BITS)
+    crowded_anchors = slot_bitmap(anchors.filter(F.col("count") > CROWDED_KEYS).select(anchor_slot), ANCHOR_BITS)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, waiting, count = SubstringHash(), [], 0
@@ -332,8 +381,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                         places = np.empty(len(part), _PLACE)
                         places["doc"], places["text_hash"], places["at"] = doc, text_hash, found.at[part]
                         places["low"], places["high"] = found.low[part], found.high[part]
-                        waiting.append((anchor_keys(raw, found.at[part]), places,
-                                        (found.hashes[part] >> np.uint64(ANCHOR_BITS)) % np.uint64(buckets)))
+                        names = found.hashes[part]
+                        bucket = np.where(slots_set(crowded_anchors.value, slots[part]), -1 - (names >> np.uint64(33)).astype(np.int64),
+                                          ((names >> np.uint64(ANCHOR_BITS)) % np.uint64(buckets)).astype(np.int64))
+                        waiting.append((anchor_keys(raw, found.at[part]), places, bucket))
                         count += len(part)
                     if count >= RUN_KEYS:
                         yield from _sorted_runs(waiting)
@@ -356,7 +407,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = kept(docs.select("doc", "text_hash", "text").mapInArrow(runs, _PIECES), "suffix-runs")
     merged = (pieces.filter("kind = 1").repartition(int(buckets), "bucket").sortWithinPartitions("bucket")
               .mapInArrow(merge, _PIECES))
-    return pieces.filter("kind = 0").unionByName(merged).select("doc", "text_hash", "start", "end")
+    return (pieces.filter("kind = 0").unionByName(merged).select("doc", "text_hash", "start", "end")
+            .unionByName(_crowded_spans(pieces.filter("kind = 2"))))
 
 
 def _bytes(text: pa.StringScalar) -> np.ndarray:
@@ -372,7 +424,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc"),
                        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     spans = kept(repeated_spans(rows).groupBy("doc", "text_hash").agg(
-        F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated-spans")
+        F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     touched = slot_bitmap(spans.select(slot("doc", "text_hash").alias("slot")))
 
     def is_touched(slots: pa.Array) -> pa.Array:

@@ -133,6 +133,16 @@ def test_rows_that_repeat_id_and_text_are_one_document(spark, partitions):
     assert found_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)) == expected
 
 
+def test_passages_around_a_crowded_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWDED_KEYS", 5)
+    line, near = prose(12, 40), prose(30, 41)
+    rows = [(i, f"{prose(30, 100 + i)} {near[-7 * (i % 9):]}{line}{near[:9 * (i % 7)]} {prose(30, 200 + i)}") for i in range(60)]
+    rows += [(70, BASE), (71, BASE)]
+    data = spark.createDataFrame(rows + rows[:20], "doc_id long, text string").repartition(4)
+    expected = without_repeats(rows)
+    assert found_repeats(data) == sorted(expected + expected[:20])
+
+
 def test_merge_of_runs_is_a_sort():
     rng = np.random.default_rng(1)
     keys = rng.integers(97, 99, (400, repeated_passages.WIDTH)).astype(np.uint8)
