@@ -3,8 +3,10 @@
 A document is a sparse vector of term values, a query one of term weights, and a score their inner
 product in whole numbers. Each task arranges its documents in ball trees. No document of a ball can
 score above the query's product with the ball's centre plus the query's length times the ball's
-radius, so the search takes the most promising balls first and stops once none can beat the results
-it has. The bounds are rounded up; the scores at the leaves are exact.
+radius, nor above its product with the highest value that each term has in the ball. The first bound
+is the tighter one among near copies, the second among documents with little in common. The search
+takes the most promising balls first and stops once none can beat the results it has. The bounds are
+rounded up; the scores at the leaves are exact.
 
 Documents are reduced to the terms of the queries, which come in blocks of bounded size.
 """
@@ -74,41 +76,51 @@ class Vectors(NamedTuple):
 
 
 class Ball(NamedTuple):
-    """Documents around a centre: a leaf has their ``rows``, any other ball two ``parts``."""
+    """Documents around a centre: a leaf has their ``rows`` and ``values``, any other ball two ``parts``.
+
+    ``terms`` are those that any of its documents has, ``centre`` and ``highest`` their mean scaled
+    value and their highest value.
+    """
 
     terms: np.ndarray
     centre: np.ndarray
     radius: float
-    rows: np.ndarray
+    highest: np.ndarray
     parts: tuple[Ball, ...]
-
-
-def ball_tree(points: Vectors, width: int, rows: np.ndarray | None = None, leaf_docs: int = LEAF_DOCS) -> Ball:
-    """Tree over the rows of ``points``, whose terms are below ``width``."""
-    rows = np.arange(len(points.start) - 1) if rows is None else rows
-    own = points.take(rows)
-    dense = np.bincount(own.term, own.value, width) / len(rows)
-    squares = np.add.reduceat(own.value ** 2, own.start[:-1])
-    distance = squares - 2 * own.product(dense) + dense @ dense
+    rows: np.ndarray
+    values: Vectors | None
+
+
+def ball_tree(values: Vectors, scale: np.ndarray, rows: np.ndarray | None = None) -> Ball:
+    """Tree over the rows of ``values``; distances are between values times the ``scale`` of their term."""
+    rows = np.arange(len(values.start) - 1) if rows is None else rows
+    own = values.take(rows)
+    points = own._replace(value=own.value * scale[own.term])
+    centre = np.bincount(own.term, points.value, len(scale)) / len(rows)
+    highest = np.zeros(len(scale), np.int64)
+    np.maximum.at(highest, own.term, own.value)
+    squares = np.add.reduceat(points.value ** 2, own.start[:-1])
+    distance = squares - 2 * points.product(centre) + centre @ centre
     # The differences lose digits where documents are close to the centre.
-    radius = math.sqrt(max(0.0, distance.max()) + 1e-9 * (squares.max() + dense @ dense))
-    parts: tuple[Ball, ...] = ()
-    if len(rows) > leaf_docs:
-        # Split between the document farthest from the centre and the one farthest from that.
-        def from_row(i: int) -> np.ndarray:
-            pole = np.zeros(width)
-            pole[own.term[own.start[i]:own.start[i + 1]]] = own.value[own.start[i]:own.start[i + 1]]
-            return squares - 2 * own.product(pole) + squares[i]
-
-        first = from_row(int(distance.argmax()))
-        second = from_row(int(first.argmax()))
-        order = np.argsort(first - second, kind="stable")
-        near = int(np.searchsorted((first - second)[order], 0))
-        # Neither part is tiny, so the tree stays shallow, also over equal documents.
-        cut = min(max(near, len(rows) // 8), len(rows) - len(rows) // 8)
-        parts = tuple(ball_tree(points, width, rows[part], leaf_docs) for part in (order[:cut], order[cut:]))
-    used = np.flatnonzero(dense)
-    return Ball(used, dense[used], radius, rows, parts)
+    radius = math.sqrt(max(0.0, distance.max()) + 1e-9 * (squares.max() + centre @ centre))
+    used = np.flatnonzero(highest)
+    ball = Ball(used, centre[used], radius, highest[used], (), rows, own)
+    if len(rows) <= LEAF_DOCS:
+        return ball
+
+    def from_row(i: int) -> np.ndarray:
+        pole = np.zeros(len(scale))
+        pole[own.term[own.start[i]:own.start[i + 1]]] = points.value[own.start[i]:own.start[i + 1]]
+        return squares - 2 * points.product(pole) + squares[i]
+
+    # Split between the document farthest from the centre and the one farthest from that.
+    first = from_row(int(distance.argmax()))
+    nearer = first - from_row(int(first.argmax()))
+    order = np.argsort(nearer, kind="stable")
+    cut = int(np.searchsorted(nearer[order], 0))
+    if min(cut, len(rows) - cut) < len(rows) / 32:  # halves keep the tree shallow, also over equal documents
+        cut = len(rows) // 2
+    return ball._replace(parts=tuple(ball_tree(values, scale, rows[part]) for part in (order[:cut], order[cut:])), values=None)
 
 
 class Query(NamedTuple):
@@ -141,11 +153,11 @@ class Best:
         return ((score, -minus if known else None) for score, known, minus in self.heap)
 
 
-def search(tree: Ball, values: Vectors, ids: list[int | None], query: Query, scale: np.ndarray, best: Best) -> int:
+def search(tree: Ball, ids: list[int | None], query: Query, scale: np.ndarray, best: Best) -> int:
     """Add the tree's best documents for ``query`` to ``best``; returns the number of leaves it had to score.
 
-    The tree is over ``values`` times ``scale``, the square roots of the term weights; queries are
-    scaled likewise, which leaves the products as they are.
+    ``scale`` has the square roots of the term weights. With both sides scaled by them, the products
+    are as without, and rare terms set documents apart.
     """
     scaled = query.times * scale[query.term]
     size = math.sqrt(scaled @ scaled)
@@ -153,19 +165,19 @@ def search(tree: Ball, values: Vectors, ids: list[int | None], query: Query, sca
     dense[query.term], whole[query.term] = scaled, query.times * query.weight
 
     def bound(ball: Ball) -> float:
-        return (float(dense[ball.terms] @ ball.centre) + size * ball.radius) * (1 + 1e-9) + 1
+        around = (float(dense[ball.terms] @ ball.centre) + size * ball.radius) * (1 + 1e-9) + 1
+        return min(around, int(whole[ball.terms] @ ball.highest))
 
-    waiting, leaves = [(-bound(tree), 0, tree)], 0
-    made = 0
+    waiting, made, leaves = [(-bound(tree), 0, tree)], 0, 0
     while waiting and -waiting[0][0] >= best.least():
         ball = heapq.heappop(waiting)[2]
         for part in ball.parts:
             made += 1
             if (most := bound(part)) >= best.least():
                 heapq.heappush(waiting, (-most, made, part))
-        if not ball.parts:
+        if ball.values:
             leaves += 1
-            scores = values.take(ball.rows).product(whole)
+            scores = ball.values.product(whole)
             for i in np.flatnonzero(scores >= best.least()).tolist():
                 best.add(int(scores[i]), ids[ball.rows[i]])
     return leaves
@@ -218,10 +230,10 @@ def _search_block(docs: DataFrame, block: list[tuple[int, str]], top: int) -> Da
                 start = np.concatenate([[0], np.cumsum(sizes)])
                 term = np.asarray(part.column("term").flatten())
                 values = Vectors(start, term, term_values(np.asarray(part.column("times").flatten()), lengths, documents, all_terms))
-                tree = ball_tree(values._replace(value=values.value * scale[term]), len(scale))
+                tree = ball_tree(values, scale)
                 ids = part.column("doc_id").to_pylist()
                 for query, best in zip(queries, results):
-                    search(tree, values, ids, query, scale, best)
+                    search(tree, ids, query, scale, best)
         rows = [(query.item_id, doc_id, score) for query, best in zip(queries, results) for score, doc_id in best.pairs()]
         yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(3)], ["item_id", "doc_id", "score"])
 

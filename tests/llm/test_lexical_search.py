@@ -76,7 +76,7 @@ def test_search_skips_far_balls():
     values = Vectors(np.arange(0, 16_001, 8), term, 900 + rng.integers(1, 50, len(term)))
     scale = np.ones(1000)
     best, query = Best(5), Query(1, np.arange(80, 90), np.ones(10, np.int64), np.ones(10, np.int64))
-    leaves = search(ball_tree(values, 1000), values, list(range(2000)), query, scale, best)
+    leaves = search(ball_tree(values, scale), list(range(2000)), query, scale, best)
     dense = np.zeros(1000, np.int64)
     dense[query.term] = 1
     scores = values.product(dense)
