@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm.common import read_table
+from finlake.llm.common import kept, read_table
 
 #: Labelled documents that the model is fitted on, at most; a hash of the id picks them.
 TRAINING_DOCS = 20_000
@@ -177,7 +177,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINI
               .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")))
     share = min(1.0, training_docs / max(1, labels.count()))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = docs.select("doc_id", "text").filter("text is not null").join(chosen, "doc_id")
+    # The ids are few whatever the corpus, so the texts are filtered where they are read.
+    sample = kept(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
