@@ -49,7 +49,7 @@ class WordIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         stem = piece.rstrip(".,")
-        if stem != piece and stem.isalpha():
+        if stem != piece and stem.isalpha() and stem.lower().isalpha():  # İ gets a combining mark
             ids = self[stem] + self[piece[len(stem):]]
         elif "A" <= piece[0] <= "Z" and piece.isalpha():
             ids = self[piece[0].lower() + piece[1:]]
