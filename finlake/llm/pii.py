@@ -34,7 +34,7 @@ LEAST_SCORE = 0.9
 DOUBT = 1.0
 
 _MATCHES = "array<struct<start: long, end: long, value: string, gap: string>>"
-_SPANS = "array<struct<start: long, kind: int, end: long>>"
+_SPANS = "array<struct<start: long, kind: int, end: long, value: string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -71,18 +71,22 @@ def format_spans(text: Column) -> Column:
     def spans(number: int, kind: str) -> Column:
         valid = F.filter(matches(text, FORMATS[kind]), lambda m: _valid(kind, m["value"]))
         return F.transform(valid, lambda m: F.struct(
-            m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end")))
+            m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
 
     return F.array_sort(F.concat(*(spans(number, kind) for number, kind in enumerate(FORMATS))))
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """One row per identifier-like token outside the fixed formats, or at the start of one (``seed``)."""
+    """One row per identifier-like token outside the fixed formats, and per finding (``seed``) that one begins.
+
+    The instance of a finding is its whole text: the ``1`` of a phone number is nothing personal elsewhere.
+    """
     tokens = docs.select("doc_id", "text_hash", "spans", F.explode("tokens").alias("token"))
-    begins = F.exists("spans", lambda s: (s["start"] <= F.col("token.start")) & (F.col("token.start") <= s["start"] + 1))
+    begun = F.filter("spans", lambda s: (s["start"] <= F.col("token.start")) & (F.col("token.start") <= s["start"] + 1))
+    finding = F.get(begun, F.lit(0))["value"]
     inside = F.exists("spans", lambda s: (s["start"] < F.col("token.end")) & (F.col("token.start") < s["end"]))
-    return (tokens.select("doc_id", "text_hash", "token.start", "token.end", F.col("token.value").alias("instance"),
-                          F.col("token.context").alias("pattern"), begins.alias("seed"), inside.alias("inside"))
+    return (tokens.select("doc_id", "text_hash", "token.start", "token.end", F.coalesce(finding, "token.value").alias("instance"),
+                          F.col("token.context").alias("pattern"), finding.isNotNull().alias("seed"), inside.alias("inside"))
             .filter("pattern != '' and (seed or not inside)").drop("inside"))
 
 
@@ -107,7 +111,7 @@ def score_instances(edges: DataFrame, turns: int = TURNS) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of each row of ``docs`` (``doc_id, text``): ``doc_id, spans``.
 
-    ``spans`` has ``start``, ``kind`` (its place in ``KINDS``) and ``end``, by position. Null and
+    ``spans`` has ``start``, ``kind`` (its place in ``KINDS``), ``end`` and ``value``, by position. Null and
     empty texts have none. Repeated rows have equal findings. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -119,7 +123,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     candidates = _candidates(found)
     accepted = score_instances(candidates.select("pattern", "instance", "seed")).filter(F.col("score") >= LEAST_SCORE)
     extra = (candidates.filter("not seed").join(accepted, "instance", "left_semi").groupBy("doc_id", "text_hash")
-             .agg(F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("extra"))
+             .agg(F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end", F.col("instance").alias("value"))).alias("extra"))
              .withColumnsRenamed({"doc_id": "extra_id", "text_hash": "extra_hash"}))
     return found.join(extra, F.col("doc_id").eqNullSafe(F.col("extra_id")) & (F.col("text_hash") == F.col("extra_hash")), "left"
                       ).select("doc_id", F.array_sort(F.concat("spans", F.coalesce("extra", F.array().cast(_SPANS)))).alias("spans"))

@@ -180,6 +180,17 @@ def test_token_files(spark, root):
     assert sorted(map(tuple, token_files.document_tokens(spark, root).collect()), key=lambda r: r[1]) == expected
 
 
+def test_ids_of_odd_pieces():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, words = Tokenizer.from_file(path).encode, token_files.WordIds(path)
+    rng = random.Random(9)
+    texts = ["BELEDİYESİ.", "İ,", "ΣΑΣ. ΟΔΟΣ,", *("".join(rng.choices("İıAaßΣσǅé\u0307\u0301.,!1 '", k=12)) for _ in range(3000))]
+    for text in texts:
+        assert np.frombuffer(words.text(text), "<u4").tolist() == encode(text, add_special_tokens=False).ids, text
+
+
 def test_source_mix(spark):
     rows = [(i, f"s{i % 7}" if i % 7 else None, 10 + i * 37 % 90) for i in range(3000)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -261,6 +272,15 @@ def test_personal_data(spark):
     assert [(s.kind, s.start) for s in found[70]] == [(4, 9)]
 
 
+def test_parts_of_known_numbers_are_not_personal(spark):
+    # Made-up numbers and texts.
+    rows = [(1, "Call +1 (555) 010-9999, pay with card 4111 1111 1111 1111."), (2, "Chapter 1 begins on page 1"), (3, "In 4111 days, card 4111")]
+    rows += [(10 + i, f"Call +1 (555) 010-{1000 + i}, pay with card 4111 1111 1111 1111.") for i in range(30)]
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2] == [] and all(s.end != 7 for s in found[3])
+    assert [s.value for s in found[1]] == ["+1 (555) 010-9999", "4111 1111 1111 1111"]
+
+
 def test_secrets():
     # Invented values.
     text = 'KEY_PART = "q9w8e7r6t5"\nDB_PASSPHRASE = KEY_PART\ntoken: abcd1234\npassword=short\ncolour = "blue1234567"'
