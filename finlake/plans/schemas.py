@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.sources.readers import infer_text_types, read_files
+from finlake.sources.tables import exists
 
 INFERRED_DDL = "position int, column_name string, data_type string"
 
@@ -39,12 +40,9 @@ class SchemaStore:
         out.write.mode("overwrite").parquet(f"{self.path}/source_id={source_id}")
         return self.spark.read.parquet(f"{self.path}/source_id={source_id}")
 
-    def has(self, source_id: str) -> bool:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/source_id={source_id}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
-
-    def ddl(self, source_id: str) -> str:
-        """The stored schema as a DDL string, columns in position order."""
-        rows = self.spark.read.parquet(f"{self.path}/source_id={source_id}").orderBy("position").collect()
-        return ", ".join(f"{r.column_name} {r.data_type}" for r in rows)
+    def types(self, source_id: str) -> dict[str, str] | None:
+        """The stored type of each column, in order; None for a source without a stored schema."""
+        path = f"{self.path}/source_id={source_id}"
+        if not exists(self.spark, path):
+            return None
+        return {r.column_name: r.data_type for r in self.spark.read.parquet(path).orderBy("position").collect()}

@@ -26,6 +26,20 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``, in any storage that Spark reaches."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def entries(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Name of every visible entry of the folder ``path``, and whether it is a folder. A missing folder raises."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [(entry.getPath().getName(), entry.isDirectory()) for entry in listed]
+    return [(name, folder) for name, folder in names if name[0] not in "._"]
+
+
 def write_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
                 partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back, columns in input order.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from finlake.plans.audit import collapse_runs
 from finlake.plans.control import CONTROL_DDL, ControlTable, active_rows, expand_rules
 from finlake.plans.ingest import Loader, LoadOptions, plan_marks
+from finlake.plans.schemas import SchemaStore, infer_source_schema
 from finlake.operators.quality import checks_for, quality_report
 from finlake.sources.audit_log import AuditLog
 from finlake.sources.raw import RawTable, SchemaConflict, watermark_filter
@@ -82,6 +83,93 @@ def test_incremental_loads_and_retry(spark, scratch):
     assert mark.date() == dt.date(2024, 1, 6)
 
 
+def test_landing_delivered_again(spark, scratch):
+    land, schema = f"{scratch}/landing", "k int, d date"
+    write_landing(spark, [(1, dt.date(2024, 1, 5)), (2, None)], schema, land, 1)
+    write_landing(spark, [(3, dt.date(2024, 1, 4)), (4, dt.date(2024, 1, 6))], schema, land, 2)
+    write_landing(spark, [(5, dt.date(2024, 1, 9))], schema, land, 3)
+    loader = _loader(spark, scratch, [control_row("s", land)], {"s": LoadOptions(schema=schema)})
+    loader.run("s")
+    # The mark before landing 2 was 5 January: 40 passes it although the present mark is later.
+    write_landing(spark, [(30, dt.date(2024, 1, 5)), (40, dt.date(2024, 1, 6)), (41, dt.date(2024, 1, 20))], schema, land, 2)
+    for _ in range(2):
+        assert loader.run("s", load_ids=[2]).first().rows_loaded == 2
+        assert sorted((r.k, r._load_id) for r in loader.raw_table("s").read().collect()) == [(1, 1), (2, 1), (5, 3), (40, 2), (41, 2)]
+    assert loader.control.current().first().last_loaded_at.date() == dt.date(2024, 1, 9)
+    # Nothing left of it that passes: its rows go.
+    write_landing(spark, [(30, dt.date(2024, 1, 5))], schema, land, 2)
+    assert loader.run("s", load_ids=[2]).first().rows_loaded == 0
+    assert sorted(r.k for r in loader.raw_table("s").read().collect()) == [1, 2, 5]
+
+
+def test_plain_folder_is_read_whole(spark, scratch):
+    land, schema = f"{scratch}/landing", "k int, d date"
+    add = lambda rows: spark.createDataFrame(rows, schema).write.mode("append").option("header", True).csv(land)
+    loader = _loader(spark, scratch, [control_row("s", land), control_row("f", land, load_type="full", mark_col=None)],
+                     {name: LoadOptions(schema=schema) for name in "sf"})
+    add([(1, dt.date(2024, 1, 5)), (2, None)])
+    assert [tuple(r) for r in loader.run("s").collect()] == [("s", 1, "success", 2)]
+    add([(3, dt.date(2024, 1, 5)), (4, dt.date(2024, 1, 6))])
+    assert [tuple(r) for r in loader.run("s").collect()] == [("s", 2, "success", 1)]
+    assert [tuple(r) for r in loader.run("s").collect()] == [("s", 3, "success", 0)]
+    assert sorted((r.k, r._load_id) for r in loader.raw_table("s").read().collect()) == [(1, 1), (2, 1), (4, 2)]
+    assert [loader.run("f").first().rows_loaded for _ in range(2)] == [4, 4]
+    assert loader.raw_table("f").read().filter("_source_file like '%.csv'").count() == 8
+    write_landing(spark, [(5, None)], schema, land, 1)
+    with pytest.raises(ValueError):  # landings beside plain files
+        loader.run("s")
+
+
+def test_catalog_table_as_source(spark, scratch):
+    spark.createDataFrame([(1, dt.date(2024, 1, 5))], "k int, d date").createOrReplaceTempView("loader_view")
+    spark.table("loader_view").write.option("path", f"{scratch}/table").saveAsTable("loader_table")
+    loader = _loader(spark, scratch, [control_row("t", "loader_table", "parquet"), control_row("v", "loader_view"), control_row("n", "no_table")])
+    try:
+        assert loader.run("t").first().rows_loaded == loader.run("v").first().rows_loaded == 1
+        row = loader.raw_table("t").read().first()
+        assert row._source_file.endswith(".parquet") and (row._source_id, row._load_type, row._load_id) == ("t", "incremental", 1)
+        assert loader.raw_table("v").read().first()._source_file is None
+        with pytest.raises(Exception, match="no_table"):
+            loader.run("n")
+        runs = {r.source_id: r.status for r in collapse_runs(loader.audit.read()).collect()}
+        assert runs == {"t": "success", "v": "success", "n": "failed"}
+    finally:
+        spark.sql("DROP TABLE loader_table")
+        spark.catalog.dropTempView("loader_view")
+
+
+def test_run_stopped_at_any_point(spark, scratch, monkeypatch):
+    land, schema = f"{scratch}/landing", "k int, d date"
+    write_landing(spark, [(1, dt.date(2024, 1, 5))], schema, land, 1)
+    loader = _loader(spark, scratch, [control_row("s", land)], {"s": LoadOptions(schema=schema)})
+
+    def stopped(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:  # rows written, no record
+        m.setattr(RawTable, "record_loads", stopped)
+        with pytest.raises(OSError):
+            loader.run("s")
+    with monkeypatch.context() as m:  # record written, control row not
+        m.setattr(loader.control, "append", stopped)
+        with pytest.raises(OSError):
+            loader.run("s")
+    write_landing(spark, [(2, dt.date(2024, 1, 5)), (3, dt.date(2024, 1, 7))], schema, land, 2)
+    loader.run("s")
+    assert sorted(r.k for r in loader.raw_table("s").read().collect()) == [1, 3]
+
+
+def test_padded_text_under_a_stored_schema(spark, scratch):
+    spark.createDataFrame([(" 12 ", "a b "), ("7", None)], "n string, t string").write.option("header", True).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/landing")
+    store = SchemaStore(spark, f"{scratch}/schemas")
+    store.save("s", infer_source_schema(spark, "csv", f"{scratch}/landing", ["n", "t"]))
+    loader = _loader(spark, scratch, [control_row("s", f"{scratch}/landing", load_type="full")])
+    loader.schemas = store
+    loader.run("s")
+    assert sorted((r.n, r.t) for r in loader.raw_table("s").read().collect()) == [(7, None), (12, "a b ")]
+
+
 def test_full_reload_appends_per_load(spark, scratch):
     land = f"{scratch}/landing"
     rows = [(1,), (2,), (3,)]
