@@ -20,14 +20,14 @@ from finlake.sources.tables import materialize, read_table, write_table
 SLA_DAYS = (dt.date(2024, 1, 1), dt.date(2024, 3, 30))
 
 
-def _code(column: str):
+def comparable_code(column: str):
     """A code or user id as it is compared: trimmed, upper case, NULL when blank."""
     return F.upper(clean_text(column))
 
 
-def _every_month(monthly: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """Monthly ``sums`` per ``keys``, with zeros from a key's first month to the last month of all."""
-    last = scalar(monthly.agg(F.max("month")))
+def every_month(monthly: DataFrame, keys: list[str], sums: list[str], last: dt.date | None = None) -> DataFrame:
+    """Monthly ``sums`` per ``keys``, with zeros from a key's first month to ``last``, by default the last month of all."""
+    last = last or scalar(monthly.agg(F.max("month")))
     gaps = monthly.groupBy(*keys).agg(F.min("month").alias("first")).select(
         *keys, F.explode(F.sequence("first", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return monthly.unionByName(gaps, allowMissingColumns=True).groupBy(*keys, "month").agg(
@@ -62,7 +62,7 @@ def financial_statements(spark: SparkSession, root: str, out_path: str | None =
     monthly = (silver_lines(spark, root).join(chart, "account_code")
                .groupBy("entity_code", month_start("posting_date").alias("month"))
                .agg(*(F.sum(F.when(F.col("type") == t, F.col("amount") * sign)).alias(t) for t, sign in signs.items())))
-    monthly = _every_month(materialize(monthly, work_path(spark, "gold", "statement_months")), ["entity_code"], list(signs))
+    monthly = every_month(materialize(monthly, work_path(spark, "gold", "statement_months")), ["entity_code"], list(signs))
     so_far = Window.partitionBy("entity_code").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     out = (monthly.withColumn("profit", F.col("revenue") - F.col("expense"))
            .withColumns({name: F.sum(c).over(so_far) for name, c in
@@ -76,7 +76,7 @@ def financial_statements(spark: SparkSession, root: str, out_path: str | None =
 def intercompany_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Balances of each pair of entities by month, their difference and the documents still open."""
     lines = read_table(spark, root, "intercompany_lines").dropDuplicates(["line_id"]).select(
-        _code("entity_code").alias("entity"), _code("partner_entity").alias("partner"), _code("currency").alias("currency"),
+        comparable_code("entity_code").alias("entity"), comparable_code("partner_entity").alias("partner"), comparable_code("currency").alias("currency"),
         "document_ref", "amount", month_start("posting_date").alias("month"))
     lines = lines.filter("amount is not null and month is not null and entity != partner")
     pair = ["entity_a", "entity_b", "currency"]
@@ -91,7 +91,7 @@ def intercompany_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("open_documents", F.col("open") - F.lag("open", 1, 0).over(by_month))
                .groupBy(*pair, "month").agg(*(F.sum(c).alias(c) for c in ("balance_a", "balance_b", "open_documents"))))
     sums = ["balance_a", "balance_b", "open_documents"]
-    monthly = _every_month(materialize(monthly, work_path(spark, "gold", "intercompany_months")), pair, sums)
+    monthly = every_month(materialize(monthly, work_path(spark, "gold", "intercompany_months")), pair, sums)
     so_far = Window.partitionBy(*pair).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     out = (monthly.withColumns({c: F.sum(c).over(so_far) for c in sums})
            .withColumn("difference", F.col("balance_a") + F.col("balance_b")).withColumn("matched", F.col("difference") == 0))
@@ -104,11 +104,11 @@ def journal_segregation_of_duties(spark: SparkSession, root: str) -> DataFrame:
     lines = current_lines(read_table(spark, root, "gl_entries")).groupBy("journal_id", "entity_code").agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).alias("debit_total"))
     approvals = read_table(spark, root, "journal_approvals").select(
-        "journal_id", *(_code(c).alias(c) for c in ("prepared_by", "approved_by", "posted_by")))
+        "journal_id", *(comparable_code(c).alias(c) for c in ("prepared_by", "approved_by", "posted_by")))
     own = approvals.filter("prepared_by = approved_by").select("journal_id", F.col("approved_by").alias("user_id")).distinct()
     posted = approvals.filter("posted_by is not null").select("journal_id", F.col("posted_by").alias("user_id")).distinct()
     rights = read_table(spark, root, "ledger_users").select(
-        _code("user_id").alias("user_id"), F.explode("entity_codes").alias("entity_code"))
+        comparable_code("user_id").alias("user_id"), F.explode("entity_codes").alias("entity_code"))
     out = lines.join(own, "journal_id").withColumn("violation", F.lit("self_approved")).unionByName(
         lines.join(posted, "journal_id").join(rights, ["user_id", "entity_code"], "left_anti")
         .withColumn("violation", F.lit("outside_entity")))
@@ -134,14 +134,22 @@ def source_load_sla(spark: SparkSession, root: str, days: tuple[dt.date, dt.date
                    "source_id string, day date, due_at timestamp, finished_at timestamp, status string, minutes_late double")
 
 
-def fx_daily_rates(spark: SparkSession, root: str) -> DataFrame:
-    """One exchange rate per currency pair and calendar day; days without one keep the last rate."""
-    rates = read_table(spark, root, "fx_rates").filter("rate > 0 and rate_date is not null").select(
-        _code("from_currency").alias("from_currency"), _code("to_currency").alias("to_currency"),
+def published_rates(rates: DataFrame) -> DataFrame:
+    """``from_currency, to_currency, source_date, rate``: the last published rate of each pair and day."""
+    rates = rates.filter("rate > 0 and rate_date is not null").select(
+        comparable_code("from_currency").alias("from_currency"), comparable_code("to_currency").alias("to_currency"),
         F.col("rate_date").alias("source_date"), "rate", "published_at")
-    pair = ["from_currency", "to_currency"]
-    daily = latest_per_key(rates, [*pair, "source_date"], ["published_at", "rate"])
-    following = F.lead("source_date").over(Window.partitionBy(*pair).orderBy("source_date"))
-    out = daily.withColumn("until", F.coalesce(F.date_sub(following, 1), "source_date")).withColumn(
+    return latest_per_key(rates, ["from_currency", "to_currency", "source_date"], ["published_at", "rate"])
+
+
+def rates_by_day(published: DataFrame, last_day: F.Column) -> DataFrame:
+    """``published`` with a row for every day (``rate_date``) until the pair's next rate; its last one holds through ``last_day``."""
+    following = F.lead("source_date").over(Window.partitionBy("from_currency", "to_currency").orderBy("source_date"))
+    return published.withColumn("until", F.coalesce(F.date_sub(following, 1), last_day)).withColumn(
         "rate_date", F.explode(F.sequence("source_date", "until")))
+
+
+def fx_daily_rates(spark: SparkSession, root: str) -> DataFrame:
+    """One exchange rate per currency pair and calendar day; days without one keep the last rate."""
+    out = rates_by_day(published_rates(read_table(spark, root, "fx_rates")), F.col("source_date"))
     return conform(out, "from_currency string, to_currency string, rate_date date, rate decimal(12,8), source_date date")

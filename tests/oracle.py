@@ -13,9 +13,9 @@ import duckdb
 
 TABLES = ["file_sources", "run_events", "gl_entries", "chart_of_accounts", "vendor_master", "ap_invoices",
           "ar_invoices", "cash_receipts", "bank_lines", "fx_rates", "ledger_users", "journal_approvals",
-          "intercompany_lines", "load_schedule"]
+          "intercompany_lines", "load_schedule", "entities", "ap_settlements"]
 PLAN_MODULES = ["control", "audit", "ledger", "payables", "receivables", "bank", "vendors", "vendor_risk",
-                "quality", "history", "bank_ingest", "close_controls"]
+                "quality", "history", "bank_ingest", "close_controls", "group_currency"]
 
 
 def data_dir(name: str) -> str:
