@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from finlake.functions.text import strip_ws
 
@@ -31,6 +34,21 @@ def json_type_name(v: Column) -> Column:
             .otherwise("number"))
 
 
+def field_names(c: Column | str) -> Column:
+    """Aggregate: the names of all top-level fields of JSON object texts, in one type description.
+
+    ``names_in`` reads them from it. Texts that are no objects count as without fields.
+    """
+    t = strip_ws(F.col(c) if isinstance(c, str) else c)
+    return F.schema_of_variant_agg(F.when(is_json_object(t), F.try_parse_json(t)))
+
+
+def names_in(description: str | None) -> list[str]:
+    """The field names in a result of ``field_names``."""
+    struct = re.sub(r"(`(?:[^`]|``)*`)|\bOBJECT<", lambda m: m[1] or "STRUCT<", description or "")
+    return DataType.fromDDL(struct).fieldNames() if struct.startswith("STRUCT<") else []
+
+
 def object_fields(c: Column | str) -> Column:
     """The top-level fields of a JSON object text as map<string, variant> (NULL if not an object)."""
     t = strip_ws(F.col(c) if isinstance(c, str) else c)

@@ -23,15 +23,20 @@ RAW_TXN_DDL = TXN_DDL + ", _source_file string, _line_no int, _load_id bigint"
 MONEY = "decimal(28,2)"
 
 
-def parse_bank_lines(lines: DataFrame) -> DataFrame:
+def parse_bank_lines(lines: DataFrame, others: dict[str, str] | None = None) -> DataFrame:
     """Typed transactions from valid feed lines, with lineage and ``batch_id``.
 
+    ``others`` names further fields of the feed and the text column that each becomes; lists and
+    objects stay JSON.
+
     ``booked`` becomes a date only from YYYY-MM-DD text; ``amount`` accepts a JSON number or a
     numeric string. Text values are kept exactly.
     """
     valid = lines.filter(is_json_object("payload"))
     p = F.from_json(strip_ws("payload"), PAYLOAD_SCHEMA)
-    parsed = valid.select(p.alias("p"), "source_file", "line_no", "batch_id")
+    fields = object_fields("payload") if others else F.lit(None)
+    parsed = valid.select(p.alias("p"), fields.alias("f"), "source_file", "line_no", "batch_id")
+    text = [F.try_variant_get(F.try_element_at("f", F.lit(field)), "$", "string").alias(column) for field, column in (others or {}).items()]
     return parsed.select(
         F.col("p.txn_id").alias("txn_id"), F.col("p.account").alias("account"),
         strict_iso_date(F.col("p.booked")).alias("booked"),
@@ -39,7 +44,7 @@ def parse_bank_lines(lines: DataFrame) -> DataFrame:
         F.col("p.currency").alias("currency"), F.col("p.ref").alias("ref"),
         F.col("p.counterparty.name").alias("counterparty_name"),
         F.col("p.counterparty.id").alias("counterparty_id"),
-        F.col("p.memo").alias("memo"), F.col("p.tags").alias("tags"), F.col("p.category").alias("category"),
+        F.col("p.memo").alias("memo"), F.col("p.tags").alias("tags"), F.col("p.category").alias("category"), *text,
         F.col("source_file").alias("_source_file"), F.col("line_no").alias("_line_no"),
         F.col("batch_id").alias("_load_id"), "batch_id")
 

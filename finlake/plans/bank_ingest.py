@@ -1,73 +1,54 @@
-"""Raw load of the JSON-lines bank feed, landing by landing, with a schema that grows.
+"""Raw load of the JSON-lines bank feed with a schema that grows.
 
 The feed's landed lines (file, line number, text, landing) are parsed into typed transaction
-columns. A field becomes a column of the raw table from the landing where it first appears:
-the landings are grouped into spans between first appearances of fields, each span is one
-write carrying the columns known by then, and the raw table widens its schema when a span
-brings a new one (older rows read NULL). Unreadable lines go to a quarantine table. Each
-landing gets its own audit run.
+columns. One aggregate over the lines finds every other field, whatever its name; each becomes a
+text column. All landings are then written at once, every landing into its own partition. The raw
+table widens when a load brings a new field, and older rows read NULL. Unreadable lines go to a
+quarantine table. Each landing gets its own audit run.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.functions.json import is_json_object
-from finlake.functions.text import strip_ws
-from finlake.operators.keys import conform
+from finlake.functions.json import field_names, names_in
+from finlake.operators.keys import column_names, conform
 from finlake.plans.bank import RAW_TXN_DDL, bad_lines, parse_bank_lines
 from finlake.session import work_path
 from finlake.sources.audit_log import AuditLog
-from finlake.sources.raw import RawTable, add_lineage
+from finlake.sources.raw import LINEAGE_COLUMNS, RawTable, add_lineage
 from finlake.sources.tables import read_table
 
-# JSON field -> typed raw columns it feeds.
-FIELD_COLUMNS = {
-    "txn_id": ["txn_id"], "account": ["account"], "booked": ["booked"], "amount": ["amount"],
-    "currency": ["currency"], "ref": ["ref"], "counterparty": ["counterparty_name", "counterparty_id"],
-    "memo": ["memo"], "tags": ["tags"], "category": ["category"],
-}
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# Fields that feed the typed columns; all others become text columns.
+TYPED_FIELDS = ["txn_id", "account", "booked", "amount", "currency", "ref", "counterparty", "memo", "tags", "category"]
 
 
-def field_first_batches(lines: DataFrame) -> dict[str, int]:
-    """The first landing in which each top-level field appears (one row per field name)."""
-    keys = (lines.filter(is_json_object("payload"))
-            .select("batch_id", F.explode(F.json_object_keys(strip_ws("payload"))).alias("field"))
-            .groupBy("field").agg(F.min("batch_id").alias("first")))
-    return {r.field: r.first for r in keys.collect()}
+def text_columns(fields: list[str]) -> dict[str, str]:
+    """The column of each field without a typed one. Columns differ by more than case: a taken name gets underscores."""
+    taken = {c.lower() for c in [*column_names(RAW_TXN_DDL), *LINEAGE_COLUMNS, "batch_id"]}
+    columns = {}
+    for field in sorted(set(fields) - set(TYPED_FIELDS)):
+        name = field or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[field] = name
+    return columns
 
 
 def ingest_bank_lines(spark: SparkSession, lines: DataFrame, raw_path: str, quarantine_path: str,
                       audit: AuditLog, source_id: str = "bank_lines") -> DataFrame:
     """Load landed feed lines into a typed raw table; returns the raw table."""
-    firsts = field_first_batches(lines)
-    batches = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
-    runs = audit.start(source_id, "bronze", batches)
+    landed = lines.groupBy("batch_id").agg(field_names("payload").alias("fields")).collect()
+    runs = audit.start(source_id, "bronze", sorted(r.batch_id for r in landed))
     try:
         (bad_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("batch_id").parquet(quarantine_path))
-        parsed = parse_bank_lines(lines)
-        extra = sorted(f for f in firsts if f not in FIELD_COLUMNS and _NAME.match(f))
+        others = text_columns([name for r in landed for name in names_in(r.fields)])
+        parsed = parse_bank_lines(lines, others).drop("batch_id")
         raw = RawTable(spark, raw_path)
-        starts = sorted({b for b in firsts.values()} | ({batches[0]} if batches else set()))
-        for i, lo in enumerate(starts):
-            hi = starts[i + 1] if i + 1 < len(starts) else None
-            known = [f for f, b in firsts.items() if b <= lo]
-            cols = [c for f in FIELD_COLUMNS if f in known for c in FIELD_COLUMNS[f]]
-            span = parsed.filter((F.col("batch_id") >= lo) & ((F.col("batch_id") < hi) if hi else F.lit(True)))
-            extras = [F.get_json_object(strip_ws("__payload"), f"$.{f}").alias(f) for f in extra if f in known]
-            if extras:
-                span = span.join(lines.select(F.col("source_file").alias("_source_file"),
-                                              F.col("line_no").alias("_line_no"),
-                                              F.col("payload").alias("__payload")),
-                                 ["_source_file", "_line_no"])
-            out = span.select(*cols, *extras, "_source_file", "_line_no", "_load_id")
-            out = add_lineage(out, source_id, "incremental", F.col("_load_id"), source_file=F.col("_source_file"))
-            raw.write_loads(out)
+        raw.write_loads(add_lineage(parsed, source_id, "incremental", F.col("_load_id"), source_file=F.col("_source_file")))
         table = raw.read()
         counts = {r[0]: r[1] for r in table.groupBy("_load_id").count().collect()}
         audit.finish(runs, "success", counts)
