@@ -2,7 +2,9 @@
 
 A history table keeps every landed version of every row, with a load id and a landing time.
 The state as of a load or an instant is the latest version per key among the rows landed by
-then; rows without a key cannot be told apart and are all kept. Retention drops only versions
+then; rows without a key cannot be told apart and are all kept. One such state is cheapest to build
+from the rows landed by then. For several, ``with_validity`` finds once in which loads each row was
+current, and every state is a filter. Retention drops only versions
 that a later landing of the same key superseded before the cutoff, so every as-of read at or
 after the cutoff is unchanged.
 """
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.operators.keys import latest_per_key
+from finlake.operators.keys import desc_nulls_last, latest_per_key
 
 
 def state_as_of(history: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -33,6 +35,25 @@ def state_as_of(history: DataFrame, keys: Sequence[str], order: Sequence[str],
     return latest_per_key(landed, keys, order, keep_null_keys=True)
 
 
+def with_validity(history: DataFrame, keys: Sequence[str], order: Sequence[str], version_col: str) -> DataFrame:
+    """``history`` with ``superseded_in``: the first load that brought a greater row of the same key.
+
+    A row is current from its own load until then (see ``current_in``). NULL: it still is. Rows
+    without a key are never superseded. Stored, the result serves every later restore without a shuffle.
+    """
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    greater = Window.partitionBy(*keys).orderBy(*desc_nulls_last(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return (history.filter(keyed).withColumn("superseded_in", F.min(version_col).over(greater))
+            .unionByName(history.filter(~keyed), allowMissingColumns=True))
+
+
+def current_in(version: int, version_col: str) -> Column:
+    """Whether a row of ``with_validity`` was current after load ``version``."""
+    return (F.col(version_col) <= version) & (F.col("superseded_in").isNull() | (F.col("superseded_in") > version))
+
+
 def superseded_at(history: DataFrame, keys: Sequence[str], time_col: str) -> Column:
     """For each keyed row, the time of the next strictly later landing of the same key (or NULL)."""
     micros = F.unix_micros(F.col(time_col))
@@ -51,17 +72,18 @@ def expire_versions(history: DataFrame, keys: Sequence[str], time_col: str, cuto
     return kept.unionByName(history.filter(null_key))
 
 
-def diff_states(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str],
-                value_col: str) -> DataFrame:
-    """Keys added, removed or changed between two states (NULL equals NULL when comparing)."""
-    o = old.select(*keys, *[F.col(c).alias(f"__o_{c}") for c in compared], F.lit(True).alias("__o"))
-    n = new.select(*keys, *[F.col(c).alias(f"__n_{c}") for c in compared], F.lit(True).alias("__n"))
-    j = o.join(n, list(keys), "full_outer")
-    changed = F.lit(False)
-    for c in compared:
-        changed = changed | ~F.col(f"__o_{c}").eqNullSafe(F.col(f"__n_{c}"))
-    change = (F.when(F.col("__o").isNull(), "added").when(F.col("__n").isNull(), "removed")
-              .when(changed, "changed"))
-    return (j.withColumn("change", change).filter(F.col("change").isNotNull())
-            .select(*keys, "change", F.col(f"__o_{value_col}").alias(f"old_{value_col}"),
-                    F.col(f"__n_{value_col}").alias(f"new_{value_col}")))
+def diff_versions(history: DataFrame, keys: Sequence[str], order: Sequence[str], version_col: str, old: int, new: int,
+                  compared: Sequence[str], value_col: str) -> DataFrame:
+    """Keys added, removed or changed between loads ``old`` and ``new`` (NULL equals NULL when comparing).
+
+    The history is read and shuffled once: both states of a key are picked where its versions meet.
+    Rows without a key are left out.
+    """
+    rows = with_validity(history, keys, order, version_col).dropna(subset=list(keys))
+    row = F.struct(F.col(value_col).alias("value"), F.struct(*compared).alias("compared"))
+    states = rows.groupBy(*keys).agg(*(F.first(F.when(current_in(v, version_col), row), ignorenulls=True).alias(name)
+                                       for v, name in ((old, "old"), (new, "new"))))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old.compared").eqNullSafe(F.col("new.compared")), "changed"))
+    return (states.filter("old is not null or new is not null").withColumn("change", change).filter("change is not null")
+            .select(*keys, "change", F.col("old.value").alias(f"old_{value_col}"), F.col("new.value").alias(f"new_{value_col}")))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.operators.history import diff_states, expire_versions, state_as_of
+from finlake.operators.history import diff_versions, expire_versions, state_as_of
 from finlake.operators.keys import conform
 from finlake.operators.layout import compact, zorder
 from finlake.plans.ledger import GL_COLUMNS, GL_DDL, LINE_KEY, LINE_VERSION_ORDER
@@ -52,10 +52,8 @@ def gl_as_of_time(spark: SparkSession, root: str,
 
 def gl_version_diff(spark: SparkSession, root: str, from_version: int = 59, to_version: int = 60) -> DataFrame:
     """Journal lines added, removed or changed between two loads of the ledger."""
-    gl = read_table(spark, root, "gl_entries").filter(F.col("journal_id").isNotNull())
-    old = ledger_as_of(gl, version=from_version)
-    new = ledger_as_of(gl, version=to_version)
-    out = diff_states(old, new, LINE_KEY, DIFF_COLUMNS, "amount")
+    gl = read_table(spark, root, "gl_entries").filter(F.col("batch_id") <= max(from_version, to_version))
+    out = diff_versions(gl, LINE_KEY, LINE_VERSION_ORDER, "batch_id", from_version, to_version, DIFF_COLUMNS, "amount")
     return conform(out, "journal_id string, line_no int, change string, old_amount decimal(18,2), "
                         "new_amount decimal(18,2)")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.text import clean_text, month_start, strip_ws
+from finlake.operators.history import current_in, with_validity
 from finlake.operators.keys import column_names, conform, latest_per_key, scalar
 from finlake.operators.quality import checks_for, quality_report
 from finlake.plans.control import expand_rules
@@ -44,7 +45,7 @@ def dedupe_gl_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_codes(chart: DataFrame) -> DataFrame:
-    """Distinct chart account codes, broadcast after a size check."""
+    """Distinct chart account codes."""
     return chart.select(F.col("account_code").alias("__chart_code")).distinct()
 
 
@@ -61,8 +62,11 @@ def split_silver(lines: DataFrame, chart: DataFrame) -> tuple[DataFrame, DataFra
     return ok, bad
 
 
-def flag_silver(lines: DataFrame, chart: DataFrame) -> DataFrame:
-    """Cleaned current lines with ``failed_rules``: the quarantine rules each line breaks."""
+def flag_silver(lines: DataFrame, chart: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned current lines with ``failed_rules``: the quarantine rules each line breaks.
+
+    ``others`` names columns of ``lines`` to keep besides those of the ledger.
+    """
     cleaned = lines
     for c in TRIMMED_CODES:
         cleaned = cleaned.withColumn(c, clean_text(c))
@@ -74,7 +78,7 @@ def flag_silver(lines: DataFrame, chart: DataFrame) -> DataFrame:
         F.when(F.col("amount").isNull(), F.lit("amount_missing")),
         F.when(~F.col("amount").between(-AMOUNT_LIMIT, AMOUNT_LIMIT), F.lit("amount_out_of_range")),
         F.when(F.col("posting_date").isNull(), F.lit("posting_date_missing"))), lambda x: x.isNotNull())
-    return joined.withColumn("failed_rules", failed).drop("__chart_code").select(*GL_COLUMNS, "failed_rules")
+    return joined.withColumn("failed_rules", failed).drop("__chart_code").select(*GL_COLUMNS, *others, "failed_rules")
 
 
 def silver_lines_of(gl: DataFrame, chart: DataFrame) -> DataFrame:
@@ -268,24 +272,19 @@ def cost_center_expense_rollup(spark: SparkSession, root: str) -> DataFrame:
     return conform(out, f"entity_code string, cost_center string, month date, lines bigint, net {MONEY}")
 
 
-def monthly_net(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("entity_code", "account_code", month_start("posting_date").alias("month")) \
-        .agg(F.sum("amount").alias("net"))
-
-
 def restated_periods(spark: SparkSession, root: str, version: int = 60) -> DataFrame:
-    """Monthly balances that changed between the ledger as of ``version`` and the latest ledger."""
-    gl = read_table(spark, root, "gl_entries")
-    chart = read_table(spark, root, "chart_of_accounts")
-    old = monthly_net(silver_lines_of(gl.filter(F.col("batch_id") <= version), chart)) \
-        .withColumnRenamed("net", "old_net")
-    new = monthly_net(silver_lines_of(gl, chart)).withColumnRenamed("net", "new_net")
-    keys = ["entity_code", "account_code", "month"]
-    both = (old.join(new, keys, "full_outer")
-            .select(*keys, F.coalesce("old_net", F.lit(0)).alias("old_net"),
-                    F.coalesce("new_net", F.lit(0)).alias("new_net")))
-    out = both.filter(F.col("old_net") != F.col("new_net")) \
-        .withColumn("delta", F.col("new_net") - F.col("old_net"))
+    """Monthly balances that changed between the ledger as of ``version`` and the latest ledger.
+
+    Both ledgers come from one reading of the history, and a row current in both counts for both.
+    """
+    gl = read_table(spark, root, "gl_entries").filter(F.col("journal_id").isNotNull())
+    then, now = current_in(version, "batch_id"), F.col("superseded_in").isNull()
+    rows = with_validity(gl, LINE_KEY, LINE_VERSION_ORDER, "batch_id").filter(then | now)
+    clean = flag_silver(rows, read_table(spark, root, "chart_of_accounts"), ("superseded_in",)).filter(F.size("failed_rules") == 0)
+    net = lambda state: F.coalesce(F.sum(F.when(state, F.col("amount"))), F.lit(0))
+    out = (clean.groupBy("entity_code", "account_code", month_start("posting_date").alias("month"))
+           .agg(net(then).alias("old_net"), net(now).alias("new_net")).filter("old_net != new_net")
+           .withColumn("delta", F.col("new_net") - F.col("old_net")))
     return conform(out, f"entity_code string, account_code string, month date, old_net {MONEY}, "
                         f"new_net {MONEY}, delta {MONEY}")
 

@@ -1,6 +1,7 @@
 """Edge cases of the reusable operators, on small rows built here (all values made up)."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from finlake.functions.json import is_json_object
 from finlake.functions.text import clean_text, strict_iso_date, strict_money, strip_ws
 from finlake.operators.graph import connected_components
-from finlake.operators.history import expire_versions, state_as_of
+from finlake.operators.history import current_in, expire_versions, state_as_of, with_validity
 from finlake.operators.keys import latest_per_key
 from finlake.operators.merge import UpsertKeyError, upsert
 from finlake.operators.quality import Check, quality_report
@@ -164,6 +165,18 @@ def test_as_of_reads(spark):
         state_as_of(h, ["k"], ["landed_at"], version_col="load_id", time_col="landed_at")
 
 
+def test_every_restore_is_a_filter(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 2, 3, 4, None]), rng.choice("ab"), version + rng.choice([0, 0, 3]), version, n)
+            for n, version in enumerate(sorted(rng.choices(range(8), k=120)))]
+    history = spark.createDataFrame(rows, "k int, j string, landed int, load_id int, n int")
+    prepared = with_validity(history, ["k", "j"], ["landed", "n"], "load_id").cache()
+    for version in range(-1, 9):
+        expected = state_as_of(history, ["k", "j"], ["landed", "n"], version_col="load_id", version=version)
+        found = prepared.filter(current_in(version, "load_id")).drop("superseded_in")
+        assert sorted(r.n for r in found.collect()) == sorted(r.n for r in expected.collect())
+
+
 def test_expiry_keeps_as_of_reads_after_cutoff(spark):
     h = _history(spark)
     cutoff = dt.datetime(2024, 1, 2, 12, tzinfo=UTC)
