@@ -77,18 +77,33 @@ def count_words(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def next_row(row: tuple[int, int, int], letter: str, word: str, at: int) -> tuple[int, int, int]:
-    """The edit-matrix row after one more ``letter``, the ``at``-th from 0.
+def _next_rows() -> tuple[int, ...]:
+    """The edit-matrix row after one more letter, for every row and every set of matching cells.
 
-    A row holds the edits that turn ``word``'s first ``at - 1``, ``at`` and ``at + 1`` letters into
-    the letters read so far. Cells beyond the band cost more than one edit and count as 2.
+    A row holds the edits that turn a word's first ``n - 1``, ``n`` and ``n + 1`` letters into the
+    ``n`` letters read so far, 2 standing for more than one. It is kept as a number, eight times its
+    digits in base 3; the next row stands at that number plus 1, 2 and 4 for the cells whose letter
+    matches.
     """
-    around = word[max(0, at - 1):at + 2] if at else "\0" + word[:2]
-    left, middle, right = row
-    a = min(left + (around[:1] != letter), middle + 1)
-    b = min(middle + (around[1:2] != letter), right + 1, a + 1)
-    c = min(right + (around[2:3] != letter), b + 1)
-    return a, b, c
+    rows = []
+    for row in range(27):
+        left, middle, right = row // 9, row // 3 % 3, row % 3
+        for same in range(8):
+            a = min(left + (not same & 1), middle + 1, 2)
+            b = min(middle + (not same & 2), right + 1, a + 1, 2)
+            c = min(right + (not same & 4), b + 1, 2)
+            rows.append(8 * (9 * a + 3 * b + c))
+    return tuple(rows)
+
+
+NEXT_ROW = _next_rows()
+#: Rows of equal beginnings (1, 0, 1), and of beginnings more than one edit apart (2, 2, 2).
+EQUAL, FAR = 8 * 10, 8 * 26
+
+
+def padded(word: str) -> str:
+    """``word`` such that the cells for its ``n``-th letter match at ``n``, ``n + 1`` and ``n + 2``."""
+    return f"\0{word}\0\0\0\0"
 
 
 class SortedRange:
@@ -107,23 +122,26 @@ class SortedRange:
 
     def near(self, word: str, same: int) -> Iterator[int]:
         """Places of the words one edit from ``word`` that begin with its first ``same`` letters."""
-        words, shared, start = self.words, self.shared, word[:same]
-        i = bisect_left(words, start)
-        rows = {same: (1, 0, 1)}  # by letters read; those of the common beginning are all equal
+        words, shared, start, wanted = self.words, self.shared, word[:same], padded(word)
+        i, end = bisect_left(words, start), bisect_right(words, start + "\U0010ffff")
+        rows = {same: EQUAL}  # by letters read
         depth = same
-        while i < len(words) and words[i].startswith(start):
+        while i < end:
             other = words[i]
             row = rows[depth]
-            while depth < len(other) and min(row) < 2:
-                row = next_row(row, other[depth], word, depth)
+            for letter in other[depth:]:
+                row = NEXT_ROW[row + (wanted[depth] == letter) + 2 * (wanted[depth + 1] == letter) + 4 * (wanted[depth + 2] == letter)]
                 depth += 1
+                if row == FAR:
+                    break
                 rows[depth] = row
-            if min(row) > 1:  # nothing that begins like this is near
+            if row == FAR:  # nothing that begins like this is near
                 i += 1
                 while shared[i] >= depth:
                     i = self.link[i]
             else:
-                if abs(len(other) - len(word)) < 2 and row[len(word) - len(other) + 1] == 1:
+                longer = len(other) - len(word)
+                if -2 < longer < 2 and row // 8 // 3 ** (longer + 1) % 3 == 1:
                     yield i
                 i += 1
             depth = min(depth, max(shared[i], same))
@@ -197,11 +215,12 @@ def near_words(words: DataFrame) -> DataFrame:
 
 def may_hold(low: str, high: str, word: str, same: int) -> bool:
     """Whether words from ``low`` to ``high`` can be one edit from ``word`` and begin with its first ``same`` letters."""
-    row = (1, 0, 1)
-    for at, letter in enumerate(commonprefix((low, high))):
-        if at >= same:
-            row = next_row(row, letter, word, at)
-    return min(row) < 2
+    row, wanted = EQUAL, padded(word)
+    for at, letter in enumerate(commonprefix((low, high))[same:], same):
+        row = NEXT_ROW[row + (wanted[at] == letter) + 2 * (wanted[at + 1] == letter) + 4 * (wanted[at + 2] == letter)]
+        if row == FAR:
+            return False
+    return True
 
 
 def spelling_forms(words: DataFrame) -> DataFrame:
