@@ -310,6 +310,21 @@ def test_quality_on_held_out_documents(spark):
     assert quality.fit_quality(data, data.limit(0)) is None
 
 
+def test_unlabelled_documents_teach_about_a_rare_source(spark):
+    # All texts of source "rare" are good but look middling; no label covers it, its other texts show it.
+    def text(i, repeats):
+        return " ".join([WORDS[i % 50]] * repeats) + " " + prose(60 - repeats, i)
+
+    rows = [(i, text(i, 45 if i % 3 else 0), "en", "bad" if i % 3 else "good", int(i % 3 == 0)) for i in range(400)]
+    rows += [(1000 + i, text(i, 0), "en", "rare", 1) for i in range(200)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
+    labels = data.filter("doc_id < 100").select("doc_id", "quality")
+    features = quality.quality_features(data)
+    before, after = (quality.co_train(features, labels, rounds=n) for n in (0, 4))
+    rare = quality.views_of(np.array([quality.content_features("") + quality.page_features("en", "rare", 300)]))[1]
+    assert after.page.logits(rare)[0] > before.page.logits(rare)[0] + 0.5
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_dedup.near_duplicates(none).count() == repeated_passages.remove_repeats(none).count() == 0
