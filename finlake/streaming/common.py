@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from finlake.sources.tables import exists
+
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     """Write one micro-batch's rows to ``path/epoch=<epoch_id>``, replacing an earlier attempt."""
@@ -20,11 +22,13 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All epochs written by ``write_epoch`` (with an ``epoch`` column), or an empty frame."""
-    try:
-        return spark.read.schema(schema + ", epoch bigint").parquet(path)
-    except Exception:
+    """All epochs written by ``write_epoch`` (with an ``epoch`` column); none before the first one.
+
+    A storage error is raised: taken for an empty table, it would make a stream lose its state.
+    """
+    if not exists(spark, path):
         return spark.createDataFrame([], schema + ", epoch bigint")
+    return spark.read.schema(schema + ", epoch bigint").parquet(path)
 
 
 def latest_by_epoch(df: DataFrame, keys: Sequence[str]) -> DataFrame:
