@@ -215,6 +215,25 @@ def test_source_mix(spark):
     assert mix["copies"].max() <= 2 and len(mix) == 3000
 
 
+def test_documents_enter_the_mix_as_often_as_their_odds_say(spark):
+    """One source seen under 400 sets of ids, each its own random order."""
+    lengths = [20, 60, 200, 500, 900, 2500] * 10
+    rows = [(run * 1000 + i, f"s{run:03}", size) for run in range(400) for i, size in enumerate(lengths)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = mixing.source_targets(sizes, weights=(1.0,), budget=1.4)
+    mix = mixing.sample_mix(sizes, mixing.sampling_cuts(sizes, targets)).toPandas()
+    assert set(mix["copies"]) == {1, 2}
+    appeal = {n: 1000 * n // (n + mixing.HALF_APPEAL) for n in lengths}
+    mean = sum(n * appeal[n] for n in lengths) / sum(lengths)
+    room = min(0.4 / mean, 0.6 / (1000 - mean))
+    expected = {n: 0.4 + mixing.SPREAD * room * (appeal[n] - mean) for n in lengths}
+    assert sum(n * expected[n] for n in lengths) == pytest.approx(0.4 * sum(lengths))
+    assert expected[2500] > 2 * expected[20]
+    often = (mix["copies"] - 1).groupby(mix["size"]).mean()
+    for size, share in expected.items():
+        assert often[size] == pytest.approx(share, abs=0.04)
+
+
 def test_benchmark_items_with_edits(spark):
     item = prose(30, 8)
     edited = item[:40] + "#" + item[41:90] + item[92:]
