@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.streaming.common import read_epochs, run_to_end, write_epoch
+from finlake.sources.tables import exists, pin_utc
+from finlake.streaming.common import run_to_end
 
 TOTALS_DDL = "entity_code string, posting_date date, lines bigint, amount_total decimal(28,2)"
 
@@ -28,100 +27,44 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, schema: str, sink_di
     return spark.read.schema(schema).parquet(sink_dir)
 
 
-class DailyTotals:
-    """Per (entity, posting day) line count and amount, from a stream of ledger landings.
+def daily_totals(lines: DataFrame, allowed_lateness: str = "7 days") -> DataFrame:
+    """Line count and amount per entity and posting day of a stream of ledger lines.
 
-    Event time is ``posting_date``. The watermark for a micro-batch is the largest posting date
-    of all earlier micro-batches minus ``allowed_lateness``; a row whose day ended by then is
-    dropped. State is kept per epoch in the state folder: ``days/epoch=<e>/final=false`` holds
-    the totals of the days not yet final after epoch e, ``days/epoch=<e>/final=true`` the days
-    that became final at e (each emitted once), and ``marks/<e>`` the running largest posting
-    date. Epoch e reads only the open days of the epoch before it, so the work per micro-batch is
-    bounded by the open window; each epoch is one write, and rewriting an epoch's folder makes a
-    replayed micro-batch idempotent.
+    Event time is ``posting_date``; lines without one are left out. A line is dropped when its day
+    had ended by the largest posting date of earlier micro-batches minus ``allowed_lateness``.
     """
+    return (lines.filter("posting_date IS NOT NULL")
+            .withColumn("posted", F.col("posting_date").cast("timestamp"))
+            .withWatermark("posted", allowed_lateness)
+            .groupBy(F.window("posted", "1 day").alias("day"), "entity_code")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("amount", F.lit(0).cast("decimal(18,2)"))).alias("amount_total"))
+            .select("entity_code", F.to_date("day.start").alias("posting_date"), "lines", "amount_total"))
 
-    def __init__(self, spark: SparkSession, state_dir: str, allowed_lateness: dt.timedelta = dt.timedelta(days=7)):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.lateness = dt.timedelta(days=allowed_lateness.days)
-
-    def _fs(self, sub: str):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{sub}")
-        return jvm, path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _latest_before(self, sub: str, epoch_id: int, prefix: str = "") -> int | None:
-        _, path, fs = self._fs(sub)
-        if not fs.exists(path):
-            return None
-        epochs = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith(prefix) and name[len(prefix):].isdigit() and int(name[len(prefix):]) < epoch_id:
-                epochs.append(int(name[len(prefix):]))
-        return max(epochs) if epochs else None
-
-    def _mark_before(self, epoch_id: int) -> dt.date | None:
-        """Largest posting date over epochs before ``epoch_id`` (from the newest mark file)."""
-        last = self._latest_before("marks", epoch_id)
-        if last is None:
-            return None
-        jvm, path, fs = self._fs("marks")
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(path, str(last)))
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-        finally:
-            stream.close()
-        return dt.date.fromisoformat(text) if text else None
-
-    def _save_mark(self, epoch_id: int, mark: dt.date | None) -> None:
-        jvm, path, fs = self._fs("marks")
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(path, str(epoch_id)), True)
-        try:
-            out.write(bytearray((mark.isoformat() if mark else "").encode()))
-        finally:
-            out.close()
 
-    def _open_before(self, epoch_id: int) -> DataFrame:
-        last = self._latest_before("days", epoch_id, prefix="epoch=")
-        _, _, fs = self._fs("days")
-        jvm = self.spark._jvm
-        if last is None or not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/days/epoch={last}/final=false")):
-            return self.spark.createDataFrame([], TOTALS_DDL)
-        return self.spark.read.schema(TOTALS_DDL).parquet(f"{self.state_dir}/days/epoch={last}/final=false")
+def stream_daily_totals(spark: SparkSession, landing_dir: str, schema: str, final_dir: str, checkpoint: str,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Add newly landed ledger files to the daily totals; returns the totals of all days so far.
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        before = self._mark_before(epoch_id)
-        wm = None if before is None else before - self.lateness
-        batch.persist()
-        rows = batch.filter(F.col("posting_date").isNotNull())
-        top = rows.agg(F.max("posting_date")).first()[0]
-        mark = max(d for d in (before, top) if d is not None) if (before or top) else None
-        new_wm = None if mark is None else mark - self.lateness
-        kept = rows if wm is None else rows.filter(F.date_add("posting_date", 1) > F.lit(wm))
-        partial = kept.groupBy("entity_code", "posting_date").agg(
-            F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"))
-        merged = (self._open_before(epoch_id).unionByName(partial)
-                  .groupBy("entity_code", "posting_date")
-                  .agg(F.sum("lines").alias("lines"), F.sum("amount_total").cast("decimal(28,2)").alias("amount_total")))
-        is_final = F.lit(False) if new_wm is None else F.date_add("posting_date", 1) <= F.lit(new_wm)
-        (merged.withColumn("final", is_final).write.mode("overwrite").partitionBy("final")
-         .parquet(f"{self.state_dir}/days/epoch={epoch_id}"))
-        batch.unpersist()
-        self._save_mark(epoch_id, mark)
-
-    def totals(self) -> DataFrame:
-        """Totals of every (entity, day) with at least one kept row: the days emitted as final
-        plus the days still open after the last micro-batch."""
-        days = read_epochs(self.spark, f"{self.state_dir}/days", TOTALS_DDL + ", final boolean")
-        final = days.filter(F.col("final")).drop("final", "epoch")
-        return final.unionByName(self._open_before(1 << 62))
-
-    def run(self, landing_dir: str, schema: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-        stream = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                  .parquet(landing_dir))
-        query = (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-        return self.totals()
+    A day's totals are written to ``final_dir`` once, when no line can change them any more. Days
+    still open are read from the state that the stream keeps in its checkpoint.
+    """
+    pin_utc(spark)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    # With several stateful steps allowed, Spark drops late rows by the watermark of one micro-batch
+    # earlier. This stream has one such step and needs the current watermark.
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        query = (daily_totals(lines).writeStream.format("parquet").option("path", final_dir)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(setting, before)
+    run_to_end(query)
+    final = spark.read.schema(TOTALS_DDL).parquet(final_dir)
+    if not exists(spark, f"{checkpoint}/state"):
+        return final
+    still_open = spark.read.format("statestore").load(checkpoint).select(
+        "key.entity_code", F.to_date("key.window.start").alias("posting_date"),
+        F.col("value.count").alias("lines"), F.col("value.sum").alias("amount_total"))
+    return final.unionByName(still_open)

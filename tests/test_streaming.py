@@ -6,16 +6,16 @@ from decimal import Decimal
 from finlake.plans.ledger import GL_DDL
 from finlake.sources.audit_log import EVENT_DDL
 from finlake.streaming.audit_stream import stream_failure_alerts, stream_run_status
-from finlake.streaming.ledger_stream import DailyTotals
+from finlake.streaming.ledger_stream import stream_daily_totals
 
 
-def arrivals(spark, rows, schema, folder, batches):
+def arrivals(spark, rows, schema, folder, batches, first=0):
     """Write each group of rows as its own file, in order, so each becomes one micro-batch."""
     jvm = spark._jvm
     fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     out = jvm.org.apache.hadoop.fs.Path(f"{folder}/files")
     fs.mkdirs(out)
-    for i, part in enumerate(batches):
+    for i, part in enumerate(batches, first):
         staging = f"{folder}/staging{i:03d}"
         spark.createDataFrame([rows[j] for j in part], schema).coalesce(1).write.parquet(staging)
         for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
@@ -28,20 +28,26 @@ def arrivals(spark, rows, schema, folder, batches):
 
 def test_daily_totals_drop_only_rows_past_the_allowance(spark, scratch):
     d = dt.date
-    line = lambda day, amt, batch: ("J", 1, "E1", "01010", None, Decimal(amt), "USD", day, None, "f", None, batch)
+    line = lambda day, amt, batch: ("J", 1, "E1", "01010", None, amt and Decimal(amt), "USD", day, None, "f", None, batch)
     rows = [line(d(2024, 1, 1), "1.00", 1), line(d(2024, 1, 5), "2.00", 1),
             line(d(2024, 1, 20), "3.00", 2),
             line(d(2024, 1, 2), "5.00", 3),    # day ended Jan 3, watermark Jan 13: dropped
             line(d(2024, 1, 14), "7.00", 3),   # day ends Jan 15 > Jan 13: kept
-            line(None, "9.00", 3)]             # no event time: dropped
-    landing = arrivals(spark, rows, GL_DDL, f"{scratch}/in", [[0, 1], [2], [3, 4, 5]])
-    totals = DailyTotals(spark, f"{scratch}/state").run(landing, GL_DDL, f"{scratch}/ck")
-    got = sorted((r.posting_date.day, r.lines, r.amount_total) for r in totals.collect())
-    assert got == [(1, 1, Decimal("1.00")), (5, 1, Decimal("2.00")), (14, 1, Decimal("7.00")),
-                   (20, 1, Decimal("3.00"))]
+            line(None, "9.00", 3),             # no event time: dropped
+            line(d(2024, 1, 20), None, 3)]     # no amount: counts as a line
+    totals = lambda: sorted((r.posting_date.day, r.lines, r.amount_total) for r in stream_daily_totals(
+        spark, landing, GL_DDL, f"{scratch}/final", f"{scratch}/ck").collect())
+    landing = arrivals(spark, rows, GL_DDL, f"{scratch}/in", [[0, 1], [2]])
+    first = [(1, 1, Decimal("1.00")), (5, 1, Decimal("2.00")), (20, 1, Decimal("3.00"))]
+    assert totals() == first
+    # The stream stops here and goes on with its stored state and watermark.
+    arrivals(spark, rows, GL_DDL, f"{scratch}/in", [[3, 4, 5, 6]], first=2)
+    later = [*first[:2], (14, 1, Decimal("7.00")), (20, 2, Decimal("3.00"))]
+    assert totals() == later
     # A restart with no new files changes nothing.
-    again = DailyTotals(spark, f"{scratch}/state").run(landing, GL_DDL, f"{scratch}/ck")
-    assert sorted((r.posting_date.day, r.lines) for r in again.collect()) == [(1, 1), (5, 1), (14, 1), (20, 1)]
+    assert totals() == later
+    # Days that no line can change any more were written, each once.
+    assert sorted(r.posting_date.day for r in spark.read.parquet(f"{scratch}/final").collect()) == [1, 5]
 
 
 def _event(run, source, status, end_minute, start_minute=0):
