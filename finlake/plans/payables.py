@@ -103,6 +103,11 @@ def silver_ap_invoices(spark: SparkSession, root: str, out_path: str | None = No
     return write_table(table, f"{out_path}/invoices", keys=["invoice_id"])
 
 
+def reduced_landing(landing_rows: DataFrame) -> DataFrame:
+    """A landing's rows with typed values, one per invoice; rows without an invoice id are left out."""
+    return reduce_invoices(cleanse_invoices(landing_rows)).filter(F.col("invoice_id").isNotNull())
+
+
 def upsert_landing(current: DataFrame, landing_rows: DataFrame,
                    update_cols: list[str] | None = None) -> DataFrame:
     """One daily step: cleanse a landing, reduce it to one row per invoice and upsert it.
@@ -111,8 +116,7 @@ def upsert_landing(current: DataFrame, landing_rows: DataFrame,
     steps (also one row per id), so the ambiguity check of a general upsert cannot fire here and
     is skipped, saving a pass over the table per landing.
     """
-    source = reduce_invoices(cleanse_invoices(landing_rows)).filter(F.col("invoice_id").isNotNull())
-    return upsert(current.select(*AP_COLUMNS), source, ["invoice_id"], update_cols, check=False)
+    return upsert(current.select(*AP_COLUMNS), reduced_landing(landing_rows), ["invoice_id"], update_cols, check=False)
 
 
 def _split_upsert(spark: SparkSession, root: str, update_cols: list[str] | None,

@@ -1,9 +1,8 @@
 """Streaming payables upsert: each landing is cleansed, reduced and upserted as it arrives.
 
-The invoice table is versioned by micro-batch: epoch ``e`` reads the newest version written by
-an earlier epoch, upserts its landing and writes version ``e`` with overwrite. A micro-batch
-replayed after a restart therefore rebuilds exactly the same version, and the checkpoint makes
-the stream resume at the next landing.
+Micro-batch ``e`` writes version ``e`` of the invoice table, made from the versions before it. A
+micro-batch replayed after a restart therefore rebuilds exactly the same version, and the checkpoint
+makes the stream resume at the next landing.
 """
 
 from __future__ import annotations
@@ -11,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators.keys import conform
-from finlake.plans.payables import AP_DDL, upsert_landing
+from finlake.plans.payables import AP_DDL, reduced_landing
+from finlake.sources.keyed_table import KeyedTable
 from finlake.streaming.common import run_to_end
 
 RAW_AP_DDL = ("invoice_id string, vendor_id string, po_number string, invoice_date string, due_date string, "
@@ -19,45 +19,20 @@ RAW_AP_DDL = ("invoice_id string, vendor_id string, po_number string, invoice_da
               "landed_at timestamp, batch_id bigint")
 
 
-class InvoiceTable:
-    """The current invoice table as a series of versions ``version=<epoch>``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return self.spark.createDataFrame([], AP_DDL)
-        return self.spark.read.schema(AP_DDL).parquet(f"{self.path}/version={vs[-1]}")
+def stream_ap_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
+                     files_per_batch: int = 1, buckets: int = 16) -> DataFrame:
+    """Upsert each payables landing into the current invoice table; returns the latest version.
 
-    def upsert_batch(self, landing: DataFrame, epoch_id: int) -> None:
-        current = self.read(before=epoch_id)
-        result = conform(upsert_landing(current, landing), AP_DDL)
-        result.write.mode("overwrite").parquet(f"{self.path}/version={epoch_id}")
+    A landing rewrites only those of the table's ``buckets`` that its invoices belong to.
+    """
+    table = KeyedTable(spark, table_dir, AP_DDL, ["invoice_id"], buckets)
+    stream = spark.readStream.schema(RAW_AP_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
+    def upsert_batch(landing: DataFrame, epoch: int) -> None:
+        # A reduced landing and the table both have one row per invoice, so no key is ambiguous.
+        table.upsert(conform(reduced_landing(landing), AP_DDL), epoch, check=False)
 
-def stream_ap_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Upsert each payables landing into the current invoice table; returns the latest version."""
-    table = InvoiceTable(spark, table_dir)
-    stream = spark.readStream.schema(RAW_AP_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-    query = (stream.writeStream.foreachBatch(lambda df, epoch: table.upsert_batch(df, epoch))
+    query = (stream.writeStream.foreachBatch(upsert_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
     return table.read()
