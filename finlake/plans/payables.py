@@ -219,3 +219,31 @@ def ap_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     names = current_vendor_names(read_table(spark, root, "vendor_master"))
     out = monthly.join(names, "vendor_id", "left")
     return conform(out, f"vendor_id string, month date, vendor_name string, invoices bigint, amount_total {MONEY}")
+
+
+def ap_payment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every payables payment by what had landed of its invoice by the end of the payment date.
+
+    ``findings`` lists what was wrong, and is empty for a payment in order: the invoice was unknown,
+    not yet approved, voided after all approvals, or of another amount. Records that land later
+    change nothing.
+    """
+    payments = (read_table(spark, root, "ap_settlements").filter("payment_date IS NOT NULL").dropDuplicates(["invoice_id"])
+                .select("invoice_id", "entity_code", "payment_date", "paid_amount"))
+    records = cleanse_invoices(read_table(spark, root, "ap_invoices")).select(
+        F.col("invoice_id").alias("record_id"), "landed_at", F.struct(*INVOICE_VERSION_ORDER).alias("record"))
+    known = payments.join(records, (F.col("invoice_id") == F.col("record_id"))
+                          & (F.col("landed_at") < F.date_add("payment_date", 1).cast("timestamp")), "left")
+    # The greatest struct is the latest record, ties broken as in the invoice table.
+    decided = F.upper("record.status").isin("APPROVED", "VOID")
+    judged = known.groupBy(*payments.columns).agg(F.max("record").alias("latest"),
+                                                  F.max(F.when(decided, F.col("record"))).alias("decision"))
+    is_known = F.col("latest").isNotNull()
+    findings = F.array_compact(F.array(
+        F.when(F.col("paid_amount") != F.col("latest.amount"), "amount_differs"),
+        F.when(is_known & F.col("decision").isNull(), "not_approved"),
+        F.when(~is_known, "unknown_invoice"),
+        F.when(F.upper("decision.status") == "VOID", "voided")))
+    out = judged.select("*", "latest.vendor_id", F.col("latest.amount").alias("amount_due"), findings.alias("findings"))
+    return conform(out, "invoice_id string, entity_code string, vendor_id string, payment_date date, "
+                        "paid_amount decimal(18,2), amount_due decimal(18,2), findings array<string>")
