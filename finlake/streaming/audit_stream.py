@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from finlake.operators.keys import conform
 from finlake.plans.audit import FINAL_STATUSES, RUN_DDL, seconds_between
 from finlake.sources.audit_log import EVENT_DDL
-from finlake.streaming.common import latest_by_epoch, read_epochs, run_to_end, write_epoch
+from finlake.streaming.common import latest_by_epoch, read_epochs, run_to_end, start_keyed, write_epoch
 
 
 def run_state_updates(events: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def stream_run_status(spark: SparkSession, events_dir: str, state_table: str, ch
                       files_per_batch: int = 1) -> DataFrame:
     """Maintain one row per run from a stream of audit event files; returns the state table."""
     events = spark.readStream.schema(EVENT_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(events_dir)
-    query = (shape_runs(run_state_updates(events)).writeStream.outputMode("update")
-             .foreachBatch(lambda df, epoch: write_epoch(df, state_table, epoch))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = start_keyed(shape_runs(run_state_updates(events)).writeStream.outputMode("update")
+                        .foreachBatch(lambda df, epoch: write_epoch(df, state_table, epoch))
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True), spark)
     run_to_end(query)
     return conform(latest_by_epoch(read_epochs(spark, state_table, RUN_DDL), ["run_id"]), RUN_DDL)
 
@@ -62,9 +62,9 @@ def stream_failure_alerts(spark: SparkSession, events_dir: str, alerts_table: st
         F.collect_set("run_id").alias("runs"))
     shaped = per_hour.select("source_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                              F.size("runs").cast("bigint").alias("failures"))
-    query = (shaped.writeStream.outputMode("update")
-             .foreachBatch(lambda df, epoch: write_epoch(df, alerts_table, epoch))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = start_keyed(shaped.writeStream.outputMode("update")
+                        .foreachBatch(lambda df, epoch: write_epoch(df, alerts_table, epoch))
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True), spark)
     run_to_end(query)
     live = latest_by_epoch(read_epochs(spark, alerts_table, ALERT_DDL), ["source_id", "window_start"])
     return conform(live.filter(F.col("failures") >= min_failures), ALERT_DDL)

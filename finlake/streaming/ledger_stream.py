@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.sources.tables import exists, pin_utc
-from finlake.streaming.common import run_to_end
+from finlake.streaming.common import STATE_PARTITIONS, run_to_end, start_keyed
 
 TOTALS_DDL = "entity_code string, posting_date date, lines bigint, amount_total decimal(28,2)"
 
@@ -42,7 +42,7 @@ def daily_totals(lines: DataFrame, allowed_lateness: str = "7 days") -> DataFram
 
 
 def stream_daily_totals(spark: SparkSession, landing_dir: str, schema: str, final_dir: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Add newly landed ledger files to the daily totals; returns the totals of all days so far.
 
     A day's totals are written to ``final_dir`` once, when no line can change them any more. Days
@@ -52,14 +52,9 @@ def stream_daily_totals(spark: SparkSession, landing_dir: str, schema: str, fina
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     # With several stateful steps allowed, Spark drops late rows by the watermark of one micro-batch
     # earlier. This stream has one such step and needs the current watermark.
-    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        query = (daily_totals(lines).writeStream.format("parquet").option("path", final_dir)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(setting, before)
+    query = start_keyed(daily_totals(lines).writeStream.format("parquet").option("path", final_dir)
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True), spark, state_partitions,
+                        {"spark.sql.streaming.statefulOperator.allowMultiple": "false"})
     run_to_end(query)
     final = spark.read.schema(TOTALS_DDL).parquet(final_dir)
     if not exists(spark, f"{checkpoint}/state"):

@@ -6,6 +6,7 @@ from decimal import Decimal
 from finlake.plans.ledger import GL_DDL
 from finlake.sources.audit_log import EVENT_DDL
 from finlake.streaming.audit_stream import stream_failure_alerts, stream_run_status
+from finlake.streaming.common import STATE_PARTITIONS
 from finlake.streaming.ledger_stream import stream_daily_totals
 
 
@@ -46,10 +47,18 @@ def test_daily_totals_drop_only_rows_past_the_allowance(spark, scratch):
     assert totals() == later
     # A restart with no new files changes nothing.
     assert totals() == later
+    assert state_partitions(spark, f"{scratch}/ck") == STATE_PARTITIONS
     # Days that no line can change any more were written, each once.
     assert sorted(r.posting_date.day for r in spark.read.parquet(f"{scratch}/final").collect()) == [1, 5]
 
 
+def state_partitions(spark, folder):
+    """Partitions of the keyed state below a checkpoint."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/state/0")
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sum(entry.getPath().getName().isdigit() for entry in listed)
+
+
 def _event(run, source, status, end_minute, start_minute=0):
     t0 = dt.datetime(2024, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
     end = None if end_minute is None else t0 + dt.timedelta(minutes=end_minute)
