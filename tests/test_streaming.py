@@ -1,11 +1,13 @@
 """Streaming jobs on small arrival files built here (all events and lines are made up for the tests)."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from finlake.plans.ledger import GL_DDL
 from finlake.sources.audit_log import EVENT_DDL
 from finlake.streaming.audit_stream import stream_failure_alerts, stream_run_status
+from finlake.streaming.bank_stream import LINE_DDL, stream_bank_dedupe
 from finlake.streaming.common import STATE_PARTITIONS
 from finlake.streaming.ledger_stream import stream_daily_totals
 
@@ -59,6 +61,25 @@ def state_partitions(spark, folder):
     return sum(entry.getPath().getName().isdigit() for entry in listed)
 
 
+def test_bank_transactions_pass_once_with_few_state_files(spark, scratch):
+    # The feed lines are made up for this test.
+    line = lambda file, no, txn, memo, batch: (file, no, json.dumps({"txn_id": txn, "memo": memo}), None, batch)
+    rows = [line("b", 1, "t1", "second file", 1), line("a", 2, "t1", "later line", 1), line("a", 1, "t1", "first", 1),
+            line("a", 3, "t2", "only", 1), line("a", 4, None, "no id", 1), ("a", 5, "{broken", None, 1),
+            line("a", 0, "t1", "repeat", 2), line("a", 1, "t3", "new", 2), line("a", 1, "t2", "late repeat", 3)]
+    run = lambda: sorted((r.txn_id, r.memo, r.first_batch) for r in stream_bank_dedupe(
+        spark, landing, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck").collect())
+    landing = arrivals(spark, rows, LINE_DDL, f"{scratch}/in", [range(6), [6, 7]])
+    want = [("t1", "first", 1), ("t2", "only", 1), ("t3", "new", 2)]
+    assert run() == want
+    arrivals(spark, rows, LINE_DDL, f"{scratch}/in", [[8]], first=2)
+    assert run() == want
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
+    # However the session shuffles, a micro-batch writes the state of a few partitions only.
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert state_partitions(spark, f"{scratch}/ck/transactions") == STATE_PARTITIONS
+
+
 def _event(run, source, status, end_minute, start_minute=0):
     t0 = dt.datetime(2024, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
     end = None if end_minute is None else t0 + dt.timedelta(minutes=end_minute)
