@@ -1,4 +1,4 @@
-"""Upserts into a keyed table rewrite only the buckets that hold their keys."""
+"""Upserts into a keyed table write to the buckets that hold their keys, and few rows again."""
 
 import pytest
 
@@ -37,6 +37,21 @@ def test_untouched_buckets_keep_their_files(spark, scratch):
     assert rows(again.read()) == want
 
 
+def test_many_upserts_write_each_row_a_few_times(spark, scratch):
+    table = KeyedTable(spark, scratch, SCHEMA, ["id"], buckets=2)
+    new, want = 20, {}
+    for version in range(8):
+        # New ids, one id of the version before, and a row without an id.
+        batch = [(i, f"v{version}", "open") for i in range(version * new - (version > 0), (version + 1) * new)]
+        table.upsert(spark.createDataFrame([*batch, (None, f"v{version}", None)], SCHEMA), version, check=False)
+        want |= {row[0]: row for row in batch}
+        if version in (2, 6, 7):
+            no_id = [(None, f"v{v}", None) for v in range(version + 1)]
+            assert rows(table.read()) == sorted([*want.values(), *no_id], key=repr)
+    written = spark.read.parquet(f"{scratch}/buckets=2").filter("id IS NOT NULL").count()
+    assert written <= 8 * (new + 1) * 3  # whole buckets each time: about 720 rows
+
+
 def test_rows_without_a_key_are_added_and_single_columns_updated(spark, scratch):
     table = KeyedTable(spark, scratch, SCHEMA, ["id"], buckets=4)
     table.upsert(spark.createDataFrame([(1, "a", "open"), (None, "x", "open"), (None, "x", "open"), (None, "y", None)], SCHEMA), 3)
