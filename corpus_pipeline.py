@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm.common import kept, read_table
+from finlake.llm.common import bound_batches, kept, read_table
 from finlake.llm.decontamination import find_items
 from finlake.llm.mixing import mixed_documents
 from finlake.llm.near_dedup import drop_near_duplicates
@@ -22,6 +22,7 @@ from finlake.llm.toxicity import fit_toxicity, is_held_out, toxicity_column
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """Documents whose toxic probability is below one half."""
+    bound_batches(spark)
     labels = read_table(spark, tables_root, "labels").select("doc_id", "toxic").filter(~is_held_out())
     model = fit_toxicity(docs, labels)
     return docs.filter(toxicity_column(model, F.col("text"))["score"] < 0.5)
@@ -29,11 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFr
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """One document of each near-duplicate class, by five-word shingles and a similarity of 0.8."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    bound_batches(spark)
     return find_items(docs, read_table(spark, tables_root, "benchmark")).filter("size(leaked_items) = 0").select(docs.columns)
 
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataF
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """Per document of the written token files: ``doc_id, start, n_tokens, ids_crc32``."""
+    bound_batches(spark)
     return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -31,6 +31,15 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of rows that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Pass rows to Python workers in batches of a few MB, so memory does not grow with the texts' length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 #: Slots of a membership bitmap, as a power of two. Its size is fixed, whatever the data; keys that
 #: share a slot let a few more rows through, and callers check those exactly.
 SLOT_BITS = 24
