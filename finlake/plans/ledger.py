@@ -105,13 +105,18 @@ def silver_gl(spark: SparkSession, root: str, out_path: str | None = None) -> Da
     (flagged.withColumn("status", F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined"))
      .sortWithinPartitions("status", *LINE_KEY)
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(f"{out_path}/lines"))
-    table = spark.read.schema(GL_DDL).parquet(f"{out_path}/lines/status=accepted")
+    table = accepted_lines(spark, out_path)
     rules = expand_rules(read_table(spark, root, "file_sources"))
     report = quality_report(table, checks_for(rules, "gl_entries"), lambda t: read_table(spark, root, t))
     report.write.mode("overwrite").parquet(f"{out_path}/quality")
     return table
 
 
+def accepted_lines(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The cleaned ledger as ``silver_gl`` wrote it to ``silver_path``."""
+    return spark.read.schema(GL_DDL).parquet(f"{silver_path}/lines/status=accepted")
+
+
 def materialized_silver(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned ledger written once to the work folder, for reports that read it several times."""
     return materialize(conform(silver_lines(spark, root), GL_DDL), work_path(spark, "silver", "gl_lines"))
@@ -127,22 +132,28 @@ def monthly_figures(lines: DataFrame) -> DataFrame:
     return out.withColumn("net", F.col("debit") - F.col("credit"))
 
 
-def gl_monthly_rollup(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Debits, credits and net per entity, account and month, written as a keyed table."""
-    rollup = conform(monthly_figures(silver_lines(spark, root)),
+def gl_monthly_rollup(spark: SparkSession, root: str, out_path: str | None = None,
+                      lines: DataFrame | None = None) -> DataFrame:
+    """Debits, credits and net per entity, account and month, written as a keyed table.
+
+    ``lines`` is the cleaned ledger, if it is built already.
+    """
+    rollup = conform(monthly_figures(silver_lines(spark, root) if lines is None else lines),
                      f"entity_code string, account_code string, month date, lines bigint, "
                      f"debit {MONEY}, credit {MONEY}, net {MONEY}")
     out_path = out_path or work_path(spark, "gold", "gl_monthly_rollup")
     return write_table(rollup, out_path, keys=["entity_code", "account_code", "month"])
 
 
-def trial_balance(spark: SparkSession, root: str) -> DataFrame:
+def trial_balance(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Monthly trial balance with opening and closing balances, gap months filled.
 
     Each (entity, account) pair gets every month from its first month through the last month in
-    the ledger. Running balances are windows over a pair's monthly rows, which are few.
+    the ledger. Running balances are windows over a pair's monthly rows, which are few. ``lines`` is
+    the cleaned ledger, if it is built already.
     """
-    monthly = materialize(monthly_figures(silver_lines(spark, root)), work_path(spark, "gold", "gl_monthly"))
+    lines = silver_lines(spark, root) if lines is None else lines
+    monthly = materialize(monthly_figures(lines), work_path(spark, "gold", "gl_monthly"))
     last_month = scalar(monthly.agg(F.max("month")))
     pairs = monthly.groupBy("entity_code", "account_code").agg(F.min("month").alias("first_month"))
     grid = pairs.select("entity_code", "account_code", F.explode(

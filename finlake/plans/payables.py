@@ -211,9 +211,13 @@ def top_vendors_by_spend(spark: SparkSession, root: str, top_n: int = 10) -> Dat
     return conform(out, f"month date, rank int, vendor_id string, spend {MONEY}")
 
 
-def ap_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice count and amount per vendor and invoice month, with the vendor's current name."""
-    inv = silver_invoices(spark, root).filter(F.col("vendor_id").isNotNull() & F.col("invoice_date").isNotNull())
+def ap_monthly_rollup(spark: SparkSession, root: str, invoices: DataFrame | None = None) -> DataFrame:
+    """Invoice count and amount per vendor and invoice month, with the vendor's current name.
+
+    ``invoices`` is the current invoice table, if it is built already.
+    """
+    invoices = silver_invoices(spark, root) if invoices is None else invoices
+    inv = invoices.filter(F.col("vendor_id").isNotNull() & F.col("invoice_date").isNotNull())
     monthly = inv.groupBy("vendor_id", month_start("invoice_date").alias("month")).agg(
         F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"))
     names = current_vendor_names(read_table(spark, root, "vendor_master"))
